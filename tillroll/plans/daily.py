@@ -168,7 +168,8 @@ def snapshots_for_days(history: DataFrame, days: list[date]) -> DataFrame:
     return history.select(*schemas.HOLD_COLUMNS, F.explode(live).alias(schemas.DAY))
 
 
-def catch_up(zones: Zones, opening: DataFrame, days: Iterable | None = None) -> list[date]:
+def catch_up(zones: Zones, opening: DataFrame, days: Iterable | None = None,
+             since=None) -> list[date]:
     """Run every pending landing day at once, with the same zones as ``run_days``.
 
     The state is taken only from the written zones: the snapshot of the last
@@ -177,10 +178,14 @@ def catch_up(zones: Zones, opening: DataFrame, days: Iterable | None = None) ->
     one job per zone -- valid, the hold snapshot of every pending day, and
     the commit log -- instead of one round of jobs per day. A day left half
     written by an earlier run is pending, so its folders are replaced.
+    ``since`` forces every day from it on to be redone (a backfill after a
+    landing day was corrected); the state is then the snapshot before it.
     """
     todo = sorted(as_date(x) for x in days) if days is not None else zones.days(
         LANDING, schemas.LANDING_DDL)
     finished = zones.committed_days()
+    if since is not None:
+        finished = [x for x in finished if x < as_date(since)]
     start = opening_as_hold(opening)
     if finished:
         todo = [x for x in todo if x > finished[-1]]
@@ -208,6 +213,17 @@ def catch_up(zones: Zones, opening: DataFrame, days: Iterable | None = None) ->
     return todo
 
 
+def backfill(zones: Zones, day, corrected: DataFrame, opening: DataFrame) -> list[date]:
+    """Replace one past landing day with corrected rows and replay it and every later day.
+
+    Every later hold snapshot and valid zone is rewritten from the snapshot
+    before ``day``; days before it are untouched.
+    """
+    d = as_date(day)
+    zones.write_day(corrected.select(*schemas.LANDING_COLUMNS), LANDING, d)
+    return catch_up(zones, opening, since=d)
+
+
 def zone_report(zones: Zones) -> DataFrame:
     """The report over every day of the usd_enriched zone."""
     return enrich.project_report(zones.read(USD_ENRICHED, USD_DDL))
