@@ -169,7 +169,7 @@ def snapshots_for_days(history: DataFrame, days: list[date]) -> DataFrame:
 
 
 def catch_up(zones: Zones, opening: DataFrame, days: Iterable | None = None,
-             since=None) -> list[date]:
+             since=None, landing_zone: str = LANDING) -> list[date]:
     """Run every pending landing day at once, with the same zones as ``run_days``.
 
     The state is taken only from the written zones: the snapshot of the last
@@ -180,9 +180,10 @@ def catch_up(zones: Zones, opening: DataFrame, days: Iterable | None = None,
     written by an earlier run is pending, so its folders are replaced.
     ``since`` forces every day from it on to be redone (a backfill after a
     landing day was corrected); the state is then the snapshot before it.
+    ``landing_zone`` names the zone holding the landing rows.
     """
     todo = sorted(as_date(x) for x in days) if days is not None else zones.days(
-        LANDING, schemas.LANDING_DDL)
+        landing_zone, schemas.LANDING_DDL)
     finished = zones.committed_days()
     if since is not None:
         finished = [x for x in finished if x < as_date(since)]
@@ -193,7 +194,7 @@ def catch_up(zones: Zones, opening: DataFrame, days: Iterable | None = None,
     if not todo:
         return []
     spark = zones.spark
-    landing = zones.read(LANDING, schemas.LANDING_DDL).where(
+    landing = zones.read(landing_zone, schemas.LANDING_DDL).where(
         F.col(schemas.DAY).isin(todo))
     state = start.select(*schemas.HOLD_COLUMNS, F.col(schemas.DAY).alias("Snapshot_Date"))
     outcome = replay.replay(landing, state)
