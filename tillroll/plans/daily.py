@@ -198,14 +198,8 @@ def catch_up(zones: Zones, opening: DataFrame, days: Iterable | None = None,
         F.col(schemas.DAY).isin(todo))
     state = start.select(*schemas.HOLD_COLUMNS, F.col(schemas.DAY).alias("Snapshot_Date"))
     outcome = replay.replay(landing, state)
-    zones.write_days(outcome.valid(), VALID)
-    zones.write_days(snapshots_for_days(outcome.history(), todo), HOLD)
-    # A day with an empty valid zone or snapshot still gets its (empty) folder.
-    for zone, ddl in ((VALID, schemas.LANDING_DDL), (HOLD, schemas.HOLD_DDL)):
-        written = set(zones.days(zone, ddl))
-        for d in todo:
-            if d not in written:
-                zones.write_day(spark.createDataFrame([], schemas.struct(ddl)), zone, d)
+    zones.replace_days(outcome.valid(), VALID, todo, schemas.LANDING_DDL)
+    zones.replace_days(snapshots_for_days(outcome.history(), todo), HOLD, todo, schemas.HOLD_DDL)
     commits = spark.createDataFrame(
         [(None, d) for d in todo], "Hold_Rows bigint, Batch_Date date"
     ).withColumn("Committed_At", F.current_timestamp()).select(
@@ -243,10 +237,18 @@ def enrich_all_days(zones: Zones, dims: Dimensions) -> None:
 
     Used after a replay: the hold chain needs days in order, pricing does not.
     """
-    valid = zones.read(VALID, schemas.LANDING_DDL)
-    zones.write_days(enrich.join_products(valid, dims.products), PRICED)
-    priced = zones.read(PRICED, PRICED_DDL)
-    zones.write_days(enrich.enrich_vendor_usd(priced, dims.vendors, dims.rates), USD_ENRICHED)
+    enrich_days(zones, dims, zones.days(VALID, schemas.LANDING_DDL))
+
+
+def enrich_days(zones: Zones, dims: Dimensions, days: list[date]) -> None:
+    """Price and convert the listed days of the valid zone, one job per zone."""
+    if not days:
+        return
+    valid = zones.read(VALID, schemas.LANDING_DDL).where(F.col(schemas.DAY).isin(days))
+    zones.replace_days(enrich.join_products(valid, dims.products), PRICED, days, PRICED_DDL)
+    priced = zones.read(PRICED, PRICED_DDL).where(F.col(schemas.DAY).isin(days))
+    zones.replace_days(enrich.enrich_vendor_usd(priced, dims.vendors, dims.rates),
+                       USD_ENRICHED, days, USD_DDL)
 
 
 def all_valid(zones: Zones) -> DataFrame:

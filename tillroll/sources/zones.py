@@ -15,7 +15,7 @@ of the rows, since an empty snapshot has no rows.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +60,24 @@ class Zones:
          .partitionBy(schemas.DAY)
          .parquet(self.path(zone)))
 
+    def replace_days(self, df: DataFrame, zone: str, days, ddl: str) -> None:
+        """Make ``df`` the whole content of each of ``days`` in ``zone``.
+
+        Dynamic overwrite only replaces days that have rows, so a listed day
+        that already holds rows is emptied first (this happens only when
+        days are redone), and a listed day left without rows gets an empty
+        folder, so that every listed day reads back exactly as ``df``.
+        """
+        wanted = sorted(as_date(d) for d in days)
+        empty = self.spark.createDataFrame([], schemas.struct(ddl))
+        for d in sorted(set(self.days(zone, ddl)) & set(wanted)):
+            self.write_day(empty, zone, d)
+        self.write_days(df, zone)
+        present = set(self.days(zone, ddl))
+        for d in wanted:
+            if d not in present:
+                self.write_day(empty, zone, d)
+
     def read(self, zone: str, ddl: str) -> DataFrame:
         """All days of ``zone`` with the zone's schema and ``Batch_Date`` last."""
         schema = schemas.struct(schemas.with_day(ddl))
@@ -99,7 +117,7 @@ class Zones:
     def commit(self, day, hold_rows: int | None = None) -> None:
         """Record that ``day`` finished (its hold snapshot is complete)."""
         row = self.spark.createDataFrame(
-            [(hold_rows, datetime.utcnow())], "Hold_Rows bigint, Committed_At timestamp"
+            [(hold_rows, datetime.now(timezone.utc))], "Hold_Rows bigint, Committed_At timestamp"
         )
         row.coalesce(1).write.mode("overwrite").parquet(self.path(COMMITS, day))
 
