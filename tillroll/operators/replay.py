@@ -159,6 +159,22 @@ class HoldReplay:
     keys: DataFrame
     last_day: date | None
 
+    def materialize(self) -> "HoldReplay":
+        """Compute the replay once and cut its lineage.
+
+        Jobs that read several results (valid rows, history, key states)
+        would otherwise run the replay once per result. The per-key states
+        and the repaired rows are checkpointed to the session's checkpoint
+        folder (a reliable checkpoint, so a lost executor does not lose them).
+        """
+        from tillroll.session import shared_dir
+
+        shared_dir(self.rows.sparkSession)
+        keys = self.keys.checkpoint(eager=True)
+        rows = self.rows.checkpoint(eager=True)
+        opening = self.opening.checkpoint(eager=True)
+        return HoldReplay(rows=rows, opening=opening, keys=keys, last_day=self.last_day)
+
     def valid(self) -> DataFrame:
         """All valid zones: landing columns and the day each row became valid."""
         return self.rows.where(F.col(IS_VALID)).select(*schemas.LANDING_COLUMNS, schemas.DAY)

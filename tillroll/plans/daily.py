@@ -197,7 +197,7 @@ def catch_up(zones: Zones, opening: DataFrame, days: Iterable | None = None,
     landing = zones.read(landing_zone, schemas.LANDING_DDL).where(
         F.col(schemas.DAY).isin(todo))
     state = start.select(*schemas.HOLD_COLUMNS, F.col(schemas.DAY).alias("Snapshot_Date"))
-    outcome = replay.replay(landing, state)
+    outcome = replay.replay(landing, state).materialize()
     zones.replace_days(outcome.valid(), VALID, todo, schemas.LANDING_DDL)
     zones.replace_days(snapshots_for_days(outcome.history(), todo), HOLD, todo, schemas.HOLD_DDL)
     commits = spark.createDataFrame(

@@ -273,6 +273,7 @@ def _spread_to_days(running: DataFrame, keys: list[str], days: list[date]) -> Da
 def hold_reason_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's hold snapshot size by reason text: rows and distinct sales."""
     inp, out = replay_inputs(spark, data_dir)
+    out = out.materialize()
     history = out.history()
     keys = ["Hold_Reason"]
     rows = _entries_exits(history, keys, F.lit(1).cast("long"), "Held")
@@ -291,6 +292,7 @@ def hold_reason_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch day: landed, valid, released, newly held, carried and held rows."""
     inp, out = replay_inputs(spark, data_dir)
+    out = out.materialize()
     per_day = out.rows.groupBy(DAY).agg(
         F.count(F.lit(1)).alias("Landed"),
         F.count(F.when(F.col(replay.IS_VALID), 1)).alias("Valid"),
