@@ -312,3 +312,72 @@ def daily_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                 (F.coalesce("Held", F.lit(0)) - F.col("New_Held")).alias("Carried"),
                 F.coalesce("Held", F.lit(0)).cast("long").alias("Held"))
     )
+
+
+# --- learning from the history ----------------------------------------------
+
+def daily_usd_forecast(spark: SparkSession, data_dir: str, horizon: int = 7,
+                       lookback: int = 28) -> DataFrame:
+    """Next week's US-dollar sales per vendor, from the daily reports.
+
+    The forecast for each of the ``horizon`` days after the last batch day is
+    the vendor's mean daily US-dollar sales over the last ``lookback`` batch
+    days (days without sales count as zero), together with the number of
+    days the vendor sold on in that window. One aggregation per vendor.
+    """
+    inp = inputs(spark, data_dir)
+    days = daily.day_list(inp.landing)
+    if not days:
+        return spark.createDataFrame([], "Vendor_ID string, Forecast_Date date, "
+                                         "Forecast_USD double, Active_Days bigint")
+    window = days[-lookback:]
+    per_day = vendor_daily_usd(spark, data_dir).where(F.col(DAY).isin(window))
+    per_vendor = per_day.groupBy("Vendor_ID").agg(
+        (F.coalesce(F.sum("Amount_USD"), F.lit(0.0)) / F.lit(float(len(window)))).alias("Mean"),
+        F.count(F.lit(1)).alias("Active_Days"))
+    last = F.lit(days[-1]).cast("date")
+    future = F.sequence(F.date_add(last, 1), F.date_add(last, horizon))
+    return per_vendor.select(
+        "Vendor_ID", F.explode(future).alias("Forecast_Date"),
+        F.round("Mean", 2).alias("Forecast_USD"), "Active_Days")
+
+
+def hold_release_model(spark: SparkSession, data_dir: str, within: int = 7,
+                       holdout_days: int = 14, prior: float = 5.0) -> DataFrame:
+    """How likely a newly held sale is released within ``within`` days, by first reason.
+
+    Sales first held on a batch day are labelled released-in-time or not.
+    The model is the smoothed release rate per first reason, learned from
+    sales first held on earlier days and checked on the last
+    ``holdout_days`` days whose label is already known: one row per reason
+    with the learned probability, the held-out rate and the held-out Brier
+    score.
+    """
+    inp, out = replay_inputs(spark, data_dir)
+    days = daily.day_list(inp.landing)
+    last_known = days[-1] if days else None
+    life = _lifecycle(out).where(F.col("First_Held") >= F.lit(days[0] if days else None))
+    label_known = F.col("First_Held") <= F.date_sub(F.lit(last_known), within)
+    labelled = life.where(label_known).select(
+        "First_Reason", "First_Held",
+        (F.col("Released").isNotNull()
+         & (F.datediff("Released", "First_Held") <= within)).cast("double").alias("y"))
+    split = F.date_sub(F.lit(last_known), within + holdout_days)
+    train = labelled.where(F.col("First_Held") <= split)
+    test = labelled.where(F.col("First_Held") > split)
+    base = train.agg(F.avg("y").alias("base")).select(F.coalesce("base", F.lit(0.0)).alias("base"))
+    rates = train.groupBy("First_Reason").agg(F.sum("y").alias("k"), F.count(F.lit(1)).alias("n"))
+    base_rate = base.first()["base"]
+    model = rates.select(
+        "First_Reason", F.col("n").alias("Train_Sales"),
+        ((F.col("k") + F.lit(prior * base_rate)) / (F.col("n") + F.lit(prior))).alias(
+            "Probability"))
+    scored = test.join(model, "First_Reason", "left").select(
+        "First_Reason", "y", F.coalesce("Probability", F.lit(base_rate)).alias("p"))
+    checked = scored.groupBy("First_Reason").agg(
+        F.count(F.lit(1)).alias("Test_Sales"), F.avg("y").alias("Test_Rate"),
+        F.avg((F.col("p") - F.col("y")) ** 2).alias("Brier"))
+    return model.join(checked, "First_Reason", "full_outer").select(
+        "First_Reason", F.coalesce("Train_Sales", F.lit(0)).alias("Train_Sales"),
+        F.coalesce("Probability", F.lit(base_rate)).alias("Probability"),
+        F.coalesce("Test_Sales", F.lit(0)).alias("Test_Sales"), "Test_Rate", "Brier")
