@@ -158,22 +158,14 @@ class HoldReplay:
     opening: DataFrame
     keys: DataFrame
     last_day: date | None
+    inputs: tuple[DataFrame, DataFrame] | None = None
 
     def materialize(self) -> "HoldReplay":
-        """Compute the replay once and cut its lineage.
-
-        Jobs that read several results (valid rows, history, key states)
-        would otherwise run the replay once per result. The per-key states
-        and the repaired rows are checkpointed to the session's checkpoint
-        folder (a reliable checkpoint, so a lost executor does not lose them).
-        """
-        from tillroll.session import shared_dir
-
-        shared_dir(self.rows.sparkSession)
-        keys = self.keys.checkpoint(eager=True)
-        rows = self.rows.checkpoint(eager=True)
-        opening = self.opening.checkpoint(eager=True)
-        return HoldReplay(rows=rows, opening=opening, keys=keys, last_day=self.last_day)
+        """Compute the replay once and cut its lineage (see :func:`replay`)."""
+        if self.inputs is None:
+            return self
+        landing, opening = self.inputs
+        return replay(landing, opening, materialize=True)
 
     def valid(self) -> DataFrame:
         """All valid zones: landing columns and the day each row became valid."""
@@ -211,15 +203,24 @@ class HoldReplay:
         return self.keys.select("Sale_ID", F.explode("states").alias("s")).select("Sale_ID", "s.*")
 
 
-def replay(landing: DataFrame, opening: DataFrame) -> HoldReplay:
+def replay(landing: DataFrame, opening: DataFrame, materialize: bool = False) -> HoldReplay:
     """Replay the repairing refine job over every batch day of ``landing``.
 
     ``landing``: landing columns plus ``Batch_Date``. ``opening``: hold
     columns plus ``Snapshot_Date``, the snapshot left before the first day.
+    With ``materialize``, the per-key states and then the repaired rows are
+    checkpointed (reliably, to the session's checkpoint folder) as they are
+    built, so a job that reads several results runs the fold once and a
+    lost executor does not force a recomputation from the inputs.
     """
     landing = landing.select(*schemas.LANDING_COLUMNS, schemas.DAY)
     opening = opening.select(*schemas.HOLD_COLUMNS, "Snapshot_Date")
     keys = _key_states(landing, opening)
+    if materialize:
+        from tillroll.session import shared_dir
+
+        shared_dir(landing.sparkSession)
+        keys = keys.checkpoint(eager=True)
 
     by_day = keys.select(
         "Sale_ID",
@@ -244,9 +245,12 @@ def replay(landing: DataFrame, opening: DataFrame) -> HoldReplay:
         .withColumn(IS_VALID, quality.is_complete())
         .withColumn("Hold_Reason", quality.hold_reason())
     )
+    if materialize:
+        rows = rows.checkpoint(eager=True)
     first_day = keys.select(
         "Sale_ID", F.try_element_at("states", F.lit(1))[schemas.DAY].alias(HELD_UNTIL)
     )
     open_rows = opening.join(first_day, "Sale_ID", "left")
     last = landing.agg(F.max(schemas.DAY)).first()[0]
-    return HoldReplay(rows=rows, opening=open_rows, keys=keys, last_day=last)
+    return HoldReplay(rows=rows, opening=open_rows, keys=keys, last_day=last,
+                      inputs=None if materialize else (landing, opening))
