@@ -2,8 +2,8 @@
 
 The network reads a text's UTF-8 bytes in both directions and gives every
 position a probability for each language. The document's answer is the mean over
-its letters. Gates use the piecewise-linear sigmoid. Training runs in numpy by
-backpropagation through time on a bounded sample of short excerpts.
+its letters. Gates and states use piecewise-linear activations, and texts are
+read in lower case. Training runs in numpy by backpropagation through time on a bounded sample of short excerpts.
 """
 
 from __future__ import annotations
@@ -44,31 +44,36 @@ class LanguageModel:
         """Hidden states [time, direction, row, hidden] for bytes [row, time]; each direction in its own order."""
         rows, length = data.shape
         size = self.recur.shape[1]
-        both = np.stack([data.T, data[:, ::-1].T], 1)  # [time, direction, row]
-        h = np.zeros((2, rows, size), np.float32)
+        # [time, direction, row]: both directions look up one table, the backward one in its second half.
+        both = np.stack([data.T.astype(np.intp), data[:, ::-1].T.astype(np.intp) + 256], 1)
+        table = self.table.reshape(512, 3 * size)
         states, steps = np.empty((length, 2, rows, size), np.float32), []
+        h = np.zeros((2, rows, size), np.float32)
+        into, back = (np.empty((2, rows, 3 * size), np.float32) for _ in range(2))
         for t in range(length):
-            into = np.stack([self.table[0].take(both[t, 0], 0), self.table[1].take(both[t, 1], 0)])
-            back = h @ self.recur
+            table.take(both[t], 0, into, "clip")
+            np.matmul(h, self.recur, back)
             gates = into[..., : 2 * size] + back[..., : 2 * size]
-            gates *= 0.25
-            gates += 0.5
-            np.clip(gates, 0, 1, out=gates)
+            np.clip(gates, 0, 1, gates)
             update, reset = gates[..., :size], gates[..., size:]
-            new = np.tanh(into[..., 2 * size :] + reset * back[..., 2 * size :])
+            new = reset * back[..., 2 * size :]
+            new += into[..., 2 * size :]
+            np.clip(new, -1, 1, new)
             if keep:
-                steps.append((h, gates, new, back[..., 2 * size :]))
-            h = new + update * (h - new)
-            states[t] = h
+                steps.append((h, gates, new, back[..., 2 * size :].copy()))
+            h = np.subtract(h, new, out=states[t])
+            h *= update
+            h += new
         return states, steps
 
     def probabilities(self, states: np.ndarray) -> np.ndarray:
         """Language probabilities [time, row, language] from both directions' states."""
-        size = states.shape[-1]
-        scores = states[:, 0] @ self.out[:size] + states[::-1, 1] @ self.out[size:] + self.bias
-        scores -= scores.max(-1, keepdims=True)
+        size, n = states.shape[-1], len(self.languages)
+        scores = states[:, 0] @ self.out[:size] + states[::-1, 1] @ self.out[size:]
+        scores += self.bias
+        np.clip(scores, -40, 40, scores)
         np.exp(scores, out=scores)
-        scores /= scores.sum(-1, keepdims=True)
+        scores /= scores @ np.ones((n, 1), np.float32)
         return scores
 
     def pooled(self, data: np.ndarray) -> np.ndarray:
@@ -85,13 +90,14 @@ def train(excerpts: list[tuple[str, str]], seed: int = 7) -> LanguageModel | Non
     languages = sorted({lang for _, lang in excerpts})
     by_language: list[list[np.ndarray]] = [[] for _ in languages]
     for text, lang in sorted(excerpts):
-        data = np.frombuffer(text.encode("utf-8", "replace").ljust(_TRAIN_LENGTH, b"\0"), np.uint8)
+        data = np.frombuffer(text.lower().encode("utf-8", "replace").ljust(_TRAIN_LENGTH, b"\0"), np.uint8)
         by_language[languages.index(lang)].append(data)
     size, n = _HIDDEN, len(languages)
     normal = lambda *shape: (rng.standard_normal(shape) * 0.3).astype(np.float32)
     model = LanguageModel(
         languages, normal(2, 256, 3 * size), normal(2, size, 3 * size), normal(2 * size, n), np.zeros(n, np.float32)
     )
+    model.table[..., : 2 * size] += 0.5  # gates start half open
     weights = [model.table, model.recur, model.out, model.bias]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, _TRAIN_STEPS + 1):
@@ -129,8 +135,8 @@ def _gradients(model: LanguageModel, data: np.ndarray, target: np.ndarray) -> li
         h, gates, new, candidate = steps[t]
         update, reset = gates[..., :size], gates[..., size:]
         d = carried + from_out[t]
-        d_new = d * (1 - update) * (1 - new * new)
-        slope = 0.25 * ((gates > 0) & (gates < 1))
+        d_new = d * (1 - update) * (abs(new) < 1)
+        slope = (gates > 0) & (gates < 1)
         d_gates = np.concatenate([d * (h - new), d_new * candidate], -1) * slope
         d_back = np.concatenate([d_gates, d_new * reset], -1)
         inputs[t] = np.concatenate([d_gates, d_new], -1)
@@ -190,7 +196,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
             if model is None or text is None or not _LETTER.search(text):
                 yield doc_id, UNKNOWN, 0.0
                 continue
-            data = text.encode("utf-8", "replace")
+            data = text.lower().encode("utf-8", "replace")
             count = -(-len(data) // _SEGMENT)
             padded = np.frombuffer(data.ljust(count * _SEGMENT, b"\0"), np.uint8)
             waiting.append((doc_id, padded.reshape(count, _SEGMENT)))

@@ -248,10 +248,9 @@ def _cut_out(rows: Iterator[tuple]) -> Iterator[tuple]:
     met: dict[bytes, tuple] = {}
     for doc_id, text, places, hot in rows:
         data = _bytes(text)
-        found, hot = set(places), set(hot)
-        for key, place, first, last in zip(*(a.tolist() for a in anchors(np.frombuffer(data, np.uint8))), strict=True):
-            if place not in found:
-                continue
+        found = anchors(np.frombuffer(data, np.uint8))
+        shared, hot = np.isin(found[1], places), set(hot)
+        for key, place, first, last in zip(*(a[shared].tolist() for a in found), strict=True):
             part = data[first : last + LENGTH]
             name = blake2b(part, digest_size=16).digest()
             earlier = met.get(name)

@@ -38,7 +38,9 @@ SECOND_PERSON = frozenset(
 LOOKALIKES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"})
 
 _WORD = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"[^\W\d_]+(?:[013457@$!*]+[^\W\d_]+)+")
+#: Stand-ins before a letter; the letter before them is looked up when one is found.
+_STAND_IN = re.compile(r"[013457@$!*]+(?=[^\W\d_])")
+_TOKEN = re.compile(r"[^\s]*")
 _PUNCTUATION = re.compile(r"[!?*#]")
 FEATURES = (
     "words", "hits", "hit_share", "strong_hits", "stem_hits", "near_second_person", "second_person",
@@ -46,6 +48,18 @@ FEATURES = (
 )
 
 
+def disguised_words(text: str) -> list[str]:
+    """Words with digits or signs between their letters, with likely letters put back."""
+    out, end = [], 0
+    for m in _STAND_IN.finditer(text):
+        at = m.start()
+        if at >= end and at and text[at - 1].isalpha():
+            start = max(text.rfind(" ", 0, at), text.rfind("\n", 0, at)) + 1
+            end = _TOKEN.match(text, at).end()
+            out += _WORD.findall(text[start:end].lower().translate(LOOKALIKES))[:1]
+    return out
+
+
 def _stem(word: str) -> str:
     return "^" + word[:_STEM]
 
@@ -65,13 +79,13 @@ def features(text: str | None, lexicon: dict[str, float]) -> list[float]:
         right = np.searchsorted(at, where).clip(0, len(at) - 1)
         left = (right - 1).clip(0)
         near = int((np.minimum(abs(at[right] - where), abs(at[left] - where)) <= 5).sum())
-    disguised = _DISGUISED.findall(text)
-    plain = [d.lower().translate(LOOKALIKES) for d in disguised]
-    capitals = sum(map(text.count, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+    disguised = disguised_words(text)
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    capitals = np.count_nonzero((data - np.uint8(65)) < 26)
     return [
         float(np.log1p(n)), len(hits), len(hits) / n, sum(lexicon[w] for _, w in hits), stems, near,
         len(pronouns) / n, capitals / max(len(text), 1), len(_PUNCTUATION.findall(text)) / max(len(text), 1),
-        len(disguised) / n, sum(1 for w in plain if w in lexicon or _stem(w) in lexicon),
+        len(disguised) / n, sum(1 for w in disguised if w in lexicon or _stem(w) in lexicon),
     ]
 
 
