@@ -22,7 +22,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_rows, rows_of, small_batches
@@ -247,6 +247,7 @@ def _cut_out(rows: Iterator[tuple]) -> Iterator[tuple]:
     """
     met: dict[bytes, tuple] = {}
     for doc_id, text, places, hot in rows:
+        settled: list[int] = []
         data = _bytes(text)
         found = anchors(np.frombuffer(data, np.uint8))
         shared, hot = np.isin(found[1], places), set(hot)
@@ -255,12 +256,19 @@ def _cut_out(rows: Iterator[tuple]) -> Iterator[tuple]:
             name = blake2b(part, digest_size=16).digest()
             earlier = met.get(name)
             if earlier is not None and earlier < (doc_id, first):
-                yield doc_id, doc_id, place, first, last, None, False
+                if settled and settled[1] + 1 == first:
+                    settled[1] = last
+                    continue
+                if settled:
+                    yield doc_id, doc_id, 0, *settled, None, False
+                settled = [first, last]
                 continue
             if len(met) < REMEMBERED:
                 met[name] = doc_id, first
             # Hot anchors are spread over the tasks.
             yield doc_id if place in hot else key, doc_id, place, first, last, part, place in hot
+        if settled:
+            yield doc_id, doc_id, 0, *settled, None, False
 
 
 def _sort_groups(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -283,24 +291,26 @@ def _sort_groups(rows: Iterator[tuple]) -> Iterator[tuple]:
         yield from ((*run, None) for run in repeated_windows(held))
 
 
-def _repeated_runs(texts: DataFrame) -> DataFrame:
-    """doc_id, first and last of the runs of window starts that occur earlier in ``texts`` (doc_id, text)."""
-    listed = _list_anchors(texts).repartition("key")
-    shared = listed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+def _repeated_runs(texts: DataFrame, dealt: DataFrame) -> DataFrame:
+    """doc_id, first and last of the runs of window starts that occur earlier in ``texts`` (doc_id, text).
+
+    ``dealt`` is the same table, partitioned by doc_id.
+    """
+    # A window function counts a key's anchors in the one shuffle that brings them together.
+    listed = _list_anchors(texts).withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
     hot = F.when(F.col("n") > SORTED_GROUP, F.col("place"))
-    wanted = listed.join(shared, "key").groupBy("doc_id")
-    wanted = wanted.agg(F.collect_list("place").alias("places"), F.collect_list(hot).alias("hot"))
+    wanted = listed.groupBy("doc_id").agg(F.collect_list("place").alias("places"), F.collect_list(hot).alias("hot"))
     members = map_rows(
-        texts.join(wanted, "doc_id").select("doc_id", "text", "places", "hot"),
+        dealt.join(wanted, "doc_id").select("doc_id", "text", "places", "hot"),
         _cut_out,
         "key long, doc_id long, place int, first int, last int, part binary, hot boolean",
     )
     grouped = members.repartition("key").sortWithinPartitions("key", "doc_id", "place")
-    runs = map_rows(grouped, _sort_groups, "doc_id long, first int, last int, window binary").repartition("doc_id")
-    hot_windows = runs.where("window is not null").select("window", F.struct("doc_id", "first").alias("at"))
-    earliest = hot_windows.groupBy("window").agg(F.min("at").alias("earliest"))
-    later = hot_windows.join(earliest, "window").where("at > earliest").select("at.doc_id", "at.first", F.col("at.first").alias("last"))
-    return runs.where("window is null").select("doc_id", "first", "last").union(later)
+    runs = map_rows(grouped, _sort_groups, "doc_id long, first int, last int, window binary")
+    # A hot anchor's window repeats unless it is the first of its kind; every other run is one of its own.
+    alike = F.coalesce("window", F.concat_ws(":", "doc_id", "first").cast("binary"))
+    earliest = F.min(F.struct("doc_id", "first")).over(Window.partitionBy(alike))
+    return runs.withColumn("earliest", earliest).where("window is null or struct(doc_id, first) > earliest")
 
 
 def _keep(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -330,8 +340,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeat. Rows without a doc_id stay as they are and count for nothing.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts = rows.repartition("doc_id")
-    runs = _repeated_runs(rows.where("doc_id is not null"))
-    runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    # Both joins read the same shuffle of the texts.
+    texts = rows.where("doc_id is not null")
+    dealt = texts.repartition("doc_id")
+    runs = _repeated_runs(texts, dealt).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    nameless = rows.where("doc_id is null").withColumn("runs", F.lit(None).cast("array<struct<first:int,last:int>>"))
+    found = dealt.join(runs, "doc_id", "left").select("doc_id", "text", "runs").union(nameless)
     schema = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
-    return map_rows(texts.join(runs, "doc_id", "left").select("doc_id", "text", "runs"), _keep, schema)
+    return map_rows(found, _keep, schema)
