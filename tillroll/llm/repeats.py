@@ -339,8 +339,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     doc_id are versions of one document: what they have at the same place isn't a
     repeat. Rows without a doc_id stay as they are and count for nothing.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    # Both joins read the same shuffle of the texts.
+    rows = docs.select("doc_id", "text")
+    if dict(rows.dtypes) != {"doc_id": "bigint", "text": "string"}:
+        rows = rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Both joins read the same shuffle of the texts. Renamed columns would keep Spark from seeing that.
     texts = rows.where("doc_id is not null")
     dealt = texts.repartition("doc_id")
     runs = _repeated_runs(texts, dealt).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
