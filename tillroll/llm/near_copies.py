@@ -103,14 +103,15 @@ def _partners(held: list[tuple], at: int) -> Iterator[tuple]:
         first = max(0, i - WINDOW)
         same = table[first:i] == table[i]
         new = np.flatnonzero(~same[:, :at].any(1))
-        if len(held) > SMALL_GROUP and len(new) > NEAREST:
-            new = new[np.argsort(-same[new].sum(1), kind="stable")[:NEAREST]]
-        for j in new.tolist():
-            yield held[i][0], held[first + j][0]
+        new = new[np.argsort(-same[new].sum(1), kind="stable")]
+        if len(held) > SMALL_GROUP:
+            new = new[:NEAREST]
+        for rank, j in enumerate(new.tolist()):
+            yield held[i][0], held[first + j][0], rank == 0
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of class representatives that share a sketch."""
+    """Pairs (a, b) of class representatives that share a sketch; ``nearest`` marks a text's best partner."""
 
     def work(rows: Iterator[tuple]) -> Iterator[tuple]:
         key, held = None, []
@@ -128,36 +129,55 @@ def _candidates(classes: DataFrame) -> DataFrame:
     shared = filed.groupBy("number", "value").count().where("count > 1").drop("count")
     groups = filed.join(shared, ["number", "value"]).repartition("number", "value")
     ready = groups.sortWithinPartitions("number", "value", "doc_id").select("number", "value", "doc_id", "sketches")
-    return map_rows(ready, work, "a long, b long")
+    return map_rows(ready, work, "a long, b long, nearest boolean")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """The pairs whose texts are similar enough."""
+def _encoded(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """doc_id and word hashes of the texts that take part in ``pairs``."""
 
-    def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def work(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
             yield doc_id, words(text).astype(np.uint32).tobytes()
 
+    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    return checkpointed(map_rows(docs.join(involved, "doc_id", "left_semi"), work, "doc_id long, words binary"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs whose texts are similar enough."""
+
     def align(rows: Iterator[tuple]) -> Iterator[tuple]:
         for a, b, one, two in rows:
             x, y = (np.frombuffer(w, np.uint32).astype(np.uint64) for w in (one, two))
             if aligned_similarity(x, y, least) >= least:
                 yield a, b
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = checkpointed(map_rows(docs.join(involved, "doc_id", "left_semi"), encode, "doc_id long, words binary"))
     one, two = (texts.select(F.col("doc_id").alias(k), F.col("words").alias(f"words_{k}")) for k in ("a", "b"))
     both = pairs.join(one, "a").join(two, "b").select("a", "b", "words_a", "words_b")
-    return map_rows(both, align, "a long, b long")
+    return checkpointed(map_rows(both, align, "a long, b long"))
+
+
+def _connected(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Components (node, component) of the similar pairs.
+
+    Every text is aligned with its nearest partners first. The other pairs need
+    aligning only where that has left their texts apart.
+    """
+    texts = _encoded(pairs, docs)
+    links = _verified(pairs.where("nearest"), texts, least)
+    first = checkpointed(connected_components(links))
+    sides = [first.select(F.col("node").alias(k), F.col("component").alias(f"in_{k}")) for k in ("a", "b")]
+    others = pairs.where("not nearest").join(sides[0], "a", "left").join(sides[1], "b", "left")
+    apart = F.coalesce("in_a", "a") != F.coalesce("in_b", "b")
+    return connected_components(links.union(_verified(others.where(apart).select("a", "b"), texts, least)))
 
 
 def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per doc_id of ``docs`` (doc_id, text): doc_id, class_id, n_links, kept.
+    """One row per doc_id of ``docs`` (doc_id, text): doc_id, class_id, kept.
 
     ``class_id`` is the smallest doc_id that can be reached through texts of at
-    least the given similarity. ``n_links`` counts the different texts that the
-    document's text was found similar to, and ``kept`` marks the document that
-    stands for its class. A text without words is in a class of its own. Where a
+    least the given similarity, and ``kept`` marks the document that stands for its
+    class. A text without words is in a class of its own. Where a
     doc_id repeats, its smallest text counts; rows without a doc_id are left out.
     """
     texts = docs.where("doc_id is not null").select(
@@ -168,19 +188,15 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     classes = described.where("name is not null").groupBy("name")
     classes = checkpointed(classes.agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches")))
     pairs = checkpointed(_candidates(classes))
-    links = checkpointed(_verified(pairs, texts, similarity).distinct())
-    reached = connected_components(links)
-    counts = links.select(F.explode(F.array("a", "b")).alias("first_id")).groupBy("first_id").agg(F.count("*").alias("n"))
+    reached = _connected(pairs, texts, similarity)
     found = (
         classes.select("name", F.col("doc_id").alias("first_id"))
         .join(reached.withColumnRenamed("node", "first_id"), "first_id", "left")
-        .join(counts, "first_id", "left")
-        .select("name", F.coalesce("component", "first_id").alias("class_id"), F.coalesce("n", F.lit(0)).alias("n_links"))
+        .select("name", F.coalesce("component", "first_id").alias("class_id"))
     )
     class_id = F.coalesce("class_id", "doc_id")
     return (
         described.select("doc_id", "name")
         .join(found, "name", "left")
-        .select("doc_id", class_id.alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                (class_id == F.col("doc_id")).alias("kept"))
-    )
+        .select("doc_id", class_id.alias("class_id"), (class_id == F.col("doc_id")).alias("kept"))
+    )
