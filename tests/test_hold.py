@@ -11,39 +11,37 @@ Q, V = schemas.QTY_MISSING, schemas.VENDOR_MISSING
 
 
 def _prev(spark):
-    # Sales held after day 1: 003 and 008 and 018 lack a quantity, 010 a vendor.
+    # A backlog of three: two kettles without a vendor, one lamp without a quantity.
     return hold(spark, [
-        ("S003", "P1", None, "V1", Q),
-        ("S008", "P2", None, "V2", Q),
-        ("S010", "P3", 2, None, V),
-        ("S018", "P4", None, "V3", Q),
+        ("kettle-a", "KT", 12, None, V),
+        ("kettle-b", "KT", 5, None, V),
+        ("lamp-a", "LM", None, "north", Q),
     ]).drop("Snapshot_Date")
 
 
 def _day2(spark):
     return landing(spark, [
-        ("S031", "P5", 1, "V1", D2),      # new, complete
-        ("S032", "P6", None, "V2", D2),   # new, no quantity
-        ("S033", "P7", 3, "V3", D2),      # new, complete
-        ("S003", "P9", 4, None, D2),      # resent: quantity, another product, no vendor
-        ("S010", "P3", 8, "V4", D2),      # resent complete with a new quantity
+        ("kettle-a", "KT", None, "south", D2),  # resent with the vendor but no quantity: repaired
+        ("lamp-a", "LM", None, None, D2),       # resent with less than before: stays held
+        ("mug-a", "MG", 40, "east", D2),        # new, complete
+        ("mug-b", "MG", 41, None, D2),          # new, no vendor
     ])
 
 
 def test_repair_releases_and_carries(spark):
     valid, held = H.refine_day(_day2(spark), _prev(spark), D2)
     assert bag(valid, ["Sale_ID", "Product_ID", "Quantity_Sold", "Vendor_ID"]) == [
-        ("S003", "P9", 4, "V1"), ("S010", "P3", 8, "V4"),
-        ("S031", "P5", 1, "V1"), ("S033", "P7", 3, "V3")]
-    assert bag(held, ["Sale_ID", "Hold_Reason"]) == [("S008", Q), ("S018", Q), ("S032", Q)]
+        ("kettle-a", "KT", 12, "south"), ("mug-a", "MG", 40, "east")]
+    assert bag(held, ["Sale_ID", "Vendor_ID", "Hold_Reason"]) == [
+        ("kettle-b", None, V), ("lamp-a", "north", Q), ("mug-b", None, V)]
     assert {r[0] for r in held.select(schemas.DAY).collect()} == {D2}
 
 
 def test_as_written_holds_resent_sale_twice(spark):
     valid, held = H.refine_day(_day2(spark), _prev(spark), D2, repair=False)
-    assert sorted(r[0] for r in valid.select("Sale_ID").collect()) == ["S010", "S031", "S033"]
-    assert bag(held, ["Sale_ID", "Hold_Reason"]) == [
-        ("S003", Q), ("S003", V), ("S008", Q), ("S018", Q), ("S032", Q)]
+    assert bag(valid, ["Sale_ID"]) == [("mug-a",)]
+    assert sorted(r[0] for r in held.select("Sale_ID").collect()) == [
+        "kettle-a", "kettle-a", "kettle-b", "lamp-a", "lamp-a", "mug-b"]
 
 
 def test_null_key_never_matches_and_is_always_carried(spark):
@@ -71,7 +69,7 @@ def test_repeated_rows_stay_repeated_and_odd_values_pass(spark):
     today = landing(spark, [("S1", "P1", 0, "V1", D1), ("S1", "P1", 0, "V1", D1),
                             ("S2", "bad key ", -3, "V9", D1)])
     valid, held = H.refine_day(today, _prev(spark), D1)
-    assert valid.count() == 3 and held.count() == 4
+    assert valid.count() == 3 and held.count() == 3
 
 
 def test_repair_flag_and_backfill(spark):
@@ -84,4 +82,4 @@ def test_repair_flag_and_backfill(spark):
 def test_released_keys_are_distinct(spark):
     prev = _prev(spark)
     valid, _ = H.refine_day(_day2(spark).unionByName(_day2(spark)), prev, D2)
-    assert bag(H.released_from_hold(valid, prev)) == [("S003",), ("S010",)]
+    assert bag(H.released_from_hold(valid, prev)) == [("kettle-a",)]

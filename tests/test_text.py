@@ -85,3 +85,11 @@ def test_labels_cross_years(spark):
     from pyspark.sql import functions as F
     r = df.select(day.alias("d"), dates.day_to_label(F.date_sub(day, 1)).alias("l")).collect()[0]
     assert r["d"] == dt.date(2026, 1, 1) and r["l"] == "31122025"
+
+
+def test_stray_quotes_and_double_returns(spark):
+    rows = [("f", 1, 'S1|5" P|2|V1|2026-01-01||INR'), ("f", 2, 'S2|"a|b"|7|"V2"||9|INR\r\r'), ("f", 3, "S3|P|7\r|V|||\r")]
+    cleaned = landing_text.clean_lines(spark.createDataFrame(rows, "File_Name string, Line_No int, Line string"))
+    got = landing_text.typed(cleaned).select("Sale_ID", "Product_ID", "Quantity_Sold", "Sale_Currency").collect()
+    assert [tuple(r) for r in got] == [
+        ("S1", '5" P', 2, "INR"), ("S2", "a|b", 7, "INR\r"), ("S3", "P", None, None)]

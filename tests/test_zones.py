@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from helpers import bag, hold, landing
 from pyspark.sql import functions as F
 
@@ -103,3 +104,35 @@ def test_backfill_rewrites_later_days(spark, workdir):
     out = replay.replay(corrected, opening)
     assert bag(daily.latest_hold(z, opening)) == bag(out.final_hold())
     assert bag(daily.all_valid(z)) == bag(out.valid())
+
+
+def test_stopped_backfill_is_redone_by_the_next_run(spark, workdir, monkeypatch):
+    land, opening = _land(spark), _open(spark)
+    fixed = landing(spark, [("S3", "P2", 1, "V5", DAYS[1])])
+    out = replay.replay(land.where(F.col(schemas.DAY) != DAYS[1]).unionByName(fixed), opening)
+    write = Zones.write_days
+    for stopped_at in (daily.VALID, daily.HOLD):
+        z = Zones(spark, f"{workdir}/{stopped_at}")
+        daily.stage_landing(z, land)
+        daily.catch_up(z, opening)
+
+        def stop(self, df, zone, at=stopped_at):
+            if zone == at:
+                raise InterruptedError(zone)
+            write(self, df, zone)
+
+        monkeypatch.setattr(Zones, "write_days", stop)
+        with pytest.raises(InterruptedError):
+            daily.backfill(z, DAYS[1], fixed, opening)
+        monkeypatch.setattr(Zones, "write_days", write)
+        assert z.committed_days() == DAYS[:1]
+        assert daily.catch_up(z, opening) == DAYS[1:]
+        assert bag(daily.latest_hold(z, opening)) == bag(out.final_hold())
+        assert bag(daily.all_valid(z)) == bag(out.valid())
+
+
+def test_lost_snapshot_of_a_finished_day_is_an_error(spark, workdir):
+    z = Zones(spark, workdir)
+    z.commit(DAYS[0])
+    with pytest.raises(FileNotFoundError):
+        daily.latest_hold(z, _open(spark))

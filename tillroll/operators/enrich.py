@@ -46,7 +46,7 @@ def join_vendors(priced: DataFrame, vendors: DataFrame) -> DataFrame:
 
 def join_rates(named: DataFrame, rates: DataFrame) -> DataFrame:
     """Append the four rate columns and ``Amount_USD``; the amount becomes a double."""
-    rate = F.broadcast(rates.select(*schemas.RATE_COLUMNS))
+    rate = rates.select(*schemas.RATE_COLUMNS)
     cols = [
         amounts.widen_amount(F.col("Sale_Amount")).alias("Sale_Amount") if c == "Sale_Amount"
         else F.col(c)

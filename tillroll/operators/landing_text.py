@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions import dates
 
-# A '|' followed by an even number of double quotes up to the end of the line
-# lies outside any quoted field.
-_SPLIT = r'\|(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field and the '|' before it: wholly in double quotes, or up to the next '|'.
+_FIELD = r'\|("[^"]*"(?=\||\z)|[^|]*)'
 
 TEXT = "_text"
 FIELDS = "_fields"
@@ -30,18 +29,18 @@ FIELDS = "_fields"
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Drop one trailing CR; skip empty and header lines; split into fields."""
-    text = F.regexp_replace(F.col("Line"), "\r$", "")
+    text = F.regexp_replace(F.col("Line"), "\r\\z", "")
     return (
         lines.select("File_Name", "Line_No", "Line", text.alias(TEXT))
         .where((F.col(TEXT) != "") & (F.col(TEXT) != schemas.LANDING_HEADER))
-        .withColumn(FIELDS, F.split(F.col(TEXT), _SPLIT, -1))
+        .withColumn(FIELDS, F.regexp_extract_all(F.concat(F.lit("|"), TEXT), F.lit(_FIELD), F.lit(1)))
     )
 
 
 def field(i: int) -> Column:
     """Field ``i`` (0-based) as text: quotes of a wholly quoted field removed, empty as NULL."""
     raw = F.col(FIELDS)[i]
-    unquoted = F.when(raw.rlike('^".*"$') & (F.length(raw) >= 2),
+    unquoted = F.when(raw.rlike(r'(?s)\A".*"\z') & (F.length(raw) >= 2),
                       F.expr(f"substring({FIELDS}[{i}], 2, length({FIELDS}[{i}]) - 2)")
                       ).otherwise(raw)
     return F.when(unquoted == "", F.lit(None).cast("string")).otherwise(unquoted)
@@ -49,12 +48,12 @@ def field(i: int) -> Column:
 
 def parse_int(text: Column) -> Column:
     """An optional '-' and ASCII digits within the int range, else NULL."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def parse_decimal(text: Column) -> Column:
     """A plain decimal number, else NULL."""
-    return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), text.try_cast("double"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), text.try_cast("double"))
 
 
 def typed(cleaned: DataFrame) -> DataFrame:

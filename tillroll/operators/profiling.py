@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Inferred Spark types as they are reported.
-TYPE_NAMES = {"int": "int", "bigint": "bigint", "double": "double", "string": "string"}
 
 
 def count_rows(df: DataFrame, name: str = "count") -> DataFrame:
@@ -79,16 +78,14 @@ def parse_us_date(text: Column) -> Column:
 def profile_table(df: DataFrame, key: str, name: str = "count") -> DataFrame:
     """Rows per ``key`` value with the table's total on every row.
 
-    The total is the sum of the group counts, so the table is scanned once.
+    The total is a scalar subquery, so no task has to hold all values.
     """
-    from pyspark.sql import Window
-
-    counts = count_by(df, key, name)
-    return counts.select(key, name, F.sum(name).over(Window.partitionBy()).alias("Total_Rows"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return count_by(df, key, name).select(key, name, total.alias("Total_Rows"))
 
 
 def schema_rows(spark: SparkSession, df: DataFrame) -> DataFrame:
     """One row per column: Position, Column_Name, Inferred_Type (Spark's simple type name)."""
-    rows = [(i + 1, f.name, TYPE_NAMES.get(f.dataType.simpleString(), f.dataType.simpleString()))
+    rows = [(i + 1, f.name, f.dataType.simpleString())
             for i, f in enumerate(df.schema.fields)]
     return spark.createDataFrame(rows, "Position int, Column_Name string, Inferred_Type string")

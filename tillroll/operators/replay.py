@@ -88,6 +88,7 @@ def _step(acc: Column, d: Column) -> Column:
         incomplete.alias("Held_Rows"),
         (d["n"] - incomplete).alias("Valid_Rows"),
         F.when(incomplete > 0, vendor_reason).alias("Vendor_Reason"),
+        d["Next_Day"].alias("Next_Day"),
     )
     return F.struct(
         new_q.cast("int").alias("Q"),
@@ -122,7 +123,10 @@ def _key_states(landing: DataFrame, opening: DataFrame) -> DataFrame:
     keyed = per_key.join(open_state, "Sale_ID", "full_outer")
     days = F.coalesce(F.col("days"), F.array().cast(per_key.schema["days"].dataType))
     out_type = "array<struct<{}:date,Q_Before:int,V_Before:string,Held_Before:boolean," \
-               "Held_Rows:bigint,Valid_Rows:bigint,Vendor_Reason:boolean>>".format(schemas.DAY)
+               "Held_Rows:bigint,Valid_Rows:bigint,Vendor_Reason:boolean,Next_Day:date>>".format(schemas.DAY)
+    listed = days
+    days = F.transform(
+        days, lambda x, i: x.withField("Next_Day", F.try_element_at(listed, i + 2)[schemas.DAY]))
     init = F.struct(
         F.col("Open_Q").alias("Q"),
         F.col("Open_V").alias("V"),
@@ -130,14 +134,8 @@ def _key_states(landing: DataFrame, opening: DataFrame) -> DataFrame:
         F.array().cast(out_type).alias("out"),
     )
     folded = F.aggregate(days, init, _step)
-    states = F.transform(
-        folded["out"],
-        lambda x, i: x.withField(
-            "Next_Day", F.try_element_at(folded["out"], i + 2)[schemas.DAY]
-        ),
-    )
     return keyed.select(
-        "Sale_ID", states.alias("states"),
+        "Sale_ID", folded["out"].alias("states"),
         "Open_Rows", "Open_Date", "Open_Reason",
         folded["Held"].alias("Held_At_End"),
     )

@@ -38,7 +38,7 @@ def unmatched_currency_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor-named sales whose currency matches no rate code (dropped by conversion)."""
     inp = inputs(spark, data_dir)
     named = sales.join_vendors_all(spark, data_dir)
-    codes = F.broadcast(inp.rates.select("Currency_Code"))
+    codes = inp.rates.select("Currency_Code")
     return named.join(codes, named["Sale_Currency"] == codes["Currency_Code"], "left_anti")
 
 

@@ -54,11 +54,11 @@ class Dimensions:
 def stage_landing(zones: Zones, landing: DataFrame) -> None:
     """Write landing rows into the landing zone, one folder per batch day.
 
-    Rows are clustered by day before the write so each day lands in a few
-    files rather than one file per task and day.
+    Rows are rebalanced by day before the write, so each day lands in a few
+    files, and adaptive execution splits a large day over several tasks.
     """
     (landing.select(*schemas.LANDING_COLUMNS, schemas.DAY)
-     .repartition(schemas.DAY)
+     .hint("rebalance", schemas.DAY)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(schemas.DAY)
@@ -82,13 +82,19 @@ def previous_hold(zones: Zones, day, opening: DataFrame,
     earlier = [x for x in done if x < d]
     if not earlier:
         return opening_as_hold(opening)
-    return zones.read_day(HOLD, earlier[-1], schemas.HOLD_DDL)
+    return zones.read_day(HOLD, earlier[-1], schemas.HOLD_DDL, required=True)
 
 
 def refine(zones: Zones, day, opening: DataFrame, repair: bool = True,
            finished: Iterable[date] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write the valid zone, then the hold snapshot, of ``day``; then mark it finished."""
+    """Write the valid zone, then the hold snapshot, of ``day``; then mark it finished.
+
+    A finished day is reopened first, with the days after it, which build on it.
+    """
     d = as_date(day)
+    finished = zones.committed_days() if finished is None else list(finished)
+    if any(x >= d for x in finished):
+        zones.reopen(d)
     landing = zones.read_day(LANDING, d, schemas.LANDING_DDL)
     prev = previous_hold(zones, d, opening, finished)
     valid, held = hold.refine_day(landing, prev, d, repair=repair)
@@ -185,12 +191,13 @@ def catch_up(zones: Zones, opening: DataFrame, days: Iterable | None = None,
     todo = sorted(as_date(x) for x in days) if days is not None else zones.days(
         landing_zone, schemas.LANDING_DDL)
     finished = zones.committed_days()
-    if since is not None:
+    if since is not None and finished and finished[-1] >= as_date(since):
+        zones.reopen(since)
         finished = [x for x in finished if x < as_date(since)]
     start = opening_as_hold(opening)
     if finished:
         todo = [x for x in todo if x > finished[-1]]
-        start = zones.read_day(HOLD, finished[-1], schemas.HOLD_DDL)
+        start = zones.read_day(HOLD, finished[-1], schemas.HOLD_DDL, required=True)
     if not todo:
         return []
     spark = zones.spark
@@ -212,9 +219,11 @@ def backfill(zones: Zones, day, corrected: DataFrame, opening: DataFrame) -> lis
     """Replace one past landing day with corrected rows and replay it and every later day.
 
     Every later hold snapshot and valid zone is rewritten from the snapshot
-    before ``day``; days before it are untouched.
+    before ``day``; days before it are untouched. If it stops half way, the next
+    run redoes the same days.
     """
     d = as_date(day)
+    zones.reopen(d)
     zones.write_day(corrected.select(*schemas.LANDING_COLUMNS), LANDING, d)
     return catch_up(zones, opening, since=d)
 
@@ -229,7 +238,7 @@ def latest_hold(zones: Zones, opening: DataFrame) -> DataFrame:
     done = zones.committed_days()
     if not done:
         return opening_as_hold(opening)
-    return zones.read_day(HOLD, done[-1], schemas.HOLD_DDL)
+    return zones.read_day(HOLD, done[-1], schemas.HOLD_DDL, required=True)
 
 
 def enrich_all_days(zones: Zones, dims: Dimensions) -> None:
@@ -258,7 +267,3 @@ def all_valid(zones: Zones) -> DataFrame:
 def day_list(landing: DataFrame) -> list[date]:
     """Batch days present in ``landing``, ascending (one row per day)."""
     return sorted(r[0] for r in landing.select(schemas.DAY).distinct().collect())
-
-
-def make_zones(spark: SparkSession, root: str) -> Zones:
-    return Zones(spark, root)

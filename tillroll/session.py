@@ -1,15 +1,11 @@
 """Session-level helpers: where jobs keep their zones, and table loading.
 
-Jobs that write zones need a folder every executor can reach. On a cluster
-that is the shared folder named by ``spark.checkpoint.dir``; this module only
-creates a private folder of its own when Spark runs in local mode and no
-checkpoint folder is configured (as in tests).
+Jobs that write zones need a folder every executor can reach: the one named by
+``spark.checkpoint.dir``, or else a folder in the session's warehouse.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +33,8 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and zones.
 
-    Read from ``spark.checkpoint.dir``. When it is unset and Spark runs in
-    local mode, a fresh private folder is created and registered as the
-    checkpoint folder; on a cluster an unset folder is an error, since a
-    machine-local folder would not be visible to other executors.
+    Read from ``spark.checkpoint.dir``. When it is unset, a fresh folder in the
+    session's warehouse is used, which all executors reach as well.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -48,21 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    local = tempfile.mkdtemp(prefix="tillroll-")
-    sc.setCheckpointDir(local)
-    return local
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(f"{warehouse}/tillroll-{uuid.uuid4().hex[:12]}")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one job run."""
-    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 
 COMMITS = "_commits"
+REOPENED = "_reopened"
 
 
 def as_date(day) -> date:
@@ -88,12 +89,13 @@ class Zones:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def read_day(self, zone: str, day, ddl: str) -> DataFrame:
+    def read_day(self, zone: str, day, ddl: str, required: bool = False) -> DataFrame:
         """One day of ``zone``, reading only that day's folder.
 
         The folder is opened directly (with the zone as base path, so the day
         column is still derived from the folder name); no other day's folder
-        is listed or read. A day never written reads as empty.
+        is listed or read. A day never written reads as empty, unless it is
+        ``required``: a lost folder must not pass for an empty one.
         """
         schema = schemas.struct(schemas.with_day(ddl))
         try:
@@ -103,6 +105,8 @@ class Zones:
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
+            if required:
+                raise FileNotFoundError(f"finished day without a folder: {self.path(zone, day)}") from exc
             return self.spark.createDataFrame([], schema)
 
     def scan_day(self, zone: str, day, ddl: str) -> DataFrame:
@@ -121,10 +125,36 @@ class Zones:
         )
         row.coalesce(1).write.mode("overwrite").parquet(self.path(COMMITS, day))
 
+    def reopen(self, day) -> None:
+        """Withdraw the commits of ``day`` and every later day, in one write.
+
+        Must come before any of these days is replaced: if the redo stops half
+        way, the next run then starts from the snapshot before ``day``.
+        """
+        row = self.spark.createDataFrame(
+            [(as_date(day), datetime.now(timezone.utc))], "From_Day date, Reopened_At timestamp")
+        row.coalesce(1).write.mode("append").parquet(self.path(REOPENED))
+
     def committed_days(self) -> list[date]:
-        """Finished days in ascending order (one small row per day)."""
+        """Finished days in ascending order (one small row per day).
+
+        A commit counts if its day wasn't reopened after it.
+        """
         log = self.read(COMMITS, "Hold_Rows bigint, Committed_At timestamp")
-        return sorted(r[0] for r in log.select(schemas.DAY).distinct().collect())
+        commits = log.groupBy(schemas.DAY).agg(F.max("Committed_At")).collect()
+        reopened = self._reopened()
+        return sorted(day for day, at in commits
+                      if not any(start <= day and at <= when for start, when in reopened))
+
+    def _reopened(self) -> list[tuple]:
+        try:
+            rows = self.spark.read.schema("From_Day date, Reopened_At timestamp").parquet(
+                self.path(REOPENED))
+        except Exception as exc:  # nothing was ever reopened
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            return []
+        return [tuple(r) for r in rows.groupBy("From_Day").agg(F.max("Reopened_At")).collect()]
 
     def days(self, zone: str, ddl: str) -> list[date]:
         """Days present in a zone's rows, ascending (bounded by the calendar)."""
