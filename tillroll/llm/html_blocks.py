@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 #: Elements that start a new block of text.
 BLOCK_TAGS = frozenset(
@@ -14,10 +14,8 @@ BLOCK_TAGS = frozenset(
 )
 #: Elements whose content is never shown as text, or belongs to a control.
 SILENT_TAGS = frozenset(
-    "script style noscript template head title svg math iframe object select textarea button option canvas "
-    "audio video map".split()
+    "script style noscript template title svg math iframe object select textarea button canvas audio video map".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element that a following element of the listed kinds closes.
 _CLOSES = {
     "p": BLOCK_TAGS,
@@ -28,6 +26,16 @@ _CLOSES = {
     "td": frozenset(["td", "th", "tr"]),
     "th": frozenset(["td", "th", "tr"]),
 }
+#: Comments, and silent elements with all they hold; a script or style without an end reaches to the page's end.
+_SILENT = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(%s)\b.*?</\2\s*>" % "|".join(sorted(SILENT_TAGS)),
+    re.DOTALL | re.IGNORECASE,
+)
+#: A tag: slash, name and attributes, whose quoted values may hold '>'. A stray quote ends at the first '>'.
+_TAG = re.compile(
+    r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>|<[!?][^>]*>"""
+)
+_ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _NAME = re.compile(r"[a-z]+")
 _HUMP = re.compile(r"([a-z])([A-Z])")
 _NONE: frozenset[str] = frozenset()
@@ -43,20 +51,14 @@ class Block:
     linked: int
 
 
-class _Reader(HTMLParser):
+class _Reader:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, frozenset[str]]] = []
-        self.silent: list[str] = []
         self.links = 0
         self.text: list[str] = []
         self.linked = 0
 
-    def updatepos(self, i: int, j: int) -> int:
-        """Line numbers aren't needed; counting them costs time."""
-        return j
-
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
@@ -64,16 +66,7 @@ class _Reader(HTMLParser):
             self.blocks.append(Block(text, tuple(t for t, _ in self.open), names, min(self.linked, len(text))))
         self.text, self.linked = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.silent or tag in SILENT_TAGS:
-            if tag not in VOID_TAGS:
-                if tag == "body" or (self.silent == ["head"] and tag in BLOCK_TAGS):
-                    self.silent = []  # a head that was never closed
-                else:
-                    self.silent.append(tag)
-                    return
-            else:
-                return
+    def start(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self.links += 1
         elif tag == "br":
@@ -84,16 +77,11 @@ class _Reader(HTMLParser):
         self.links = 0
         if self.open and tag in _CLOSES.get(self.open[-1][0], ()):
             self.open.pop()
-        if tag not in VOID_TAGS:
-            said = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            said = _HUMP.sub(r"\1 \2", said).lower()
-            self.open.append((tag, frozenset(_NAME.findall(said)) if said else _NONE))
+        if tag != "hr":
+            said = " ".join(filter(None, (v for m in _ATTRIBUTE.findall(attributes) for v in m))) if attributes else ""
+            self.open.append((tag, frozenset(_NAME.findall(_HUMP.sub(r"\1 \2", said).lower())) if said else _NONE))
 
-    def handle_endtag(self, tag: str) -> None:
-        if self.silent:
-            if tag in self.silent:
-                del self.silent[self.silent.index(tag) :]
-            return
+    def end(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
         if tag in BLOCK_TAGS:
@@ -102,17 +90,30 @@ class _Reader(HTMLParser):
             if at is not None:
                 del self.open[at:]
 
-    def handle_data(self, data: str) -> None:
-        if not self.silent:
-            self.text.append(data)
-            if self.links:
-                self.linked += len(data.strip())
+    def read(self, html: str) -> None:
+        at = 0
+        for m in _TAG.finditer(html):
+            if m.start() > at:
+                self.say(html[at : m.start()])
+            at = m.end()
+            slash, tag, attributes = m.groups()[:3] if m[2] else m.groups()[3:]
+            if tag:
+                if slash:
+                    self.end(tag.lower())
+                else:
+                    self.start(tag.lower(), attributes)
+        self.say(html[at:])
+        self.flush()
+
+    def say(self, text: str) -> None:
+        text = unescape(text) if "&" in text else text
+        self.text.append(text)
+        if self.links:
+            self.linked += len(text.strip())
 
 
 def leaf_blocks(html: str | None) -> list[Block]:
     """The page's blocks of visible text in page order, with white space made single."""
     reader = _Reader()
-    reader.feed(html or "")
-    reader.close()
-    reader.flush()
+    reader.read(_SILENT.sub("", html or ""))
     return reader.blocks
