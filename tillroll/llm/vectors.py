@@ -124,7 +124,7 @@ def _compare(cell: int, first: int, second: int, rows: list[tuple], cosine: floa
     copies = np.array([r[2] for r in rows])
     unit = np.stack([np.frombuffer(r[3], np.float64) for r in rows])
     parts = np.array([r[0] for r in rows])
-    cells = lattice_cells(unit)
+    cells = None  # needed only where vectors are linked
     counts, forest = np.zeros(len(rows), np.int64), _Forest(len(rows))
     left = np.flatnonzero(parts == first)
     right = left if first == second else np.flatnonzero(parts == second)
@@ -138,6 +138,7 @@ def _compare(cell: int, first: int, second: int, rows: list[tuple], cosine: floa
             if not len(x):
                 continue
             _join(forest, x, y)
+            cells = lattice_cells(unit) if cells is None else cells
             new = ~_shared_before(cells[x], cells[y], cell)
             counts += np.bincount(x[new], copies[y[new]], len(rows)).astype(np.int64)
             counts += np.bincount(y[new], copies[x[new]], len(rows)).astype(np.int64)
