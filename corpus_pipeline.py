@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from tillroll.llm import contamination, language, near_copies, packing, queries, secrets
 from tillroll.session import apply_recommended_conf, new_workspace, read_table
 
-#: A document whose language is less certain than this is rejected.
-LEAST_LANGUAGE_SCORE = 0.4
-
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id is in ``ids``; rows without a doc_id stay."""
@@ -23,11 +20,14 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that have no letters or no clear language."""
+    """Drop documents in no language: those without a text or without letters.
+
+    A low score alone is no reason to drop a document. Short, mixed and
+    upper-case texts score low too.
+    """
     model = language.train_language_model(docs)
     found = language.predict_languages(docs, model)
-    unclear = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE)
-    return _without(docs, found.where(unclear))
+    return _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
