@@ -93,3 +93,14 @@ def test_stray_quotes_and_double_returns(spark):
     got = landing_text.typed(cleaned).select("Sale_ID", "Product_ID", "Quantity_Sold", "Sale_Currency").collect()
     assert [tuple(r) for r in got] == [
         ("S1", '5" P', 2, "INR"), ("S2", "a|b", 7, "INR\r"), ("S3", "P", None, None)]
+
+
+def test_another_feed_schema(spark):
+    ddl = "Item string, Price double, Stock int"
+    rows = [("SalesDump_01012026/a.dat", i, line) for i, line in enumerate(
+        ["Item|Price|Stock", "pen|1.5|7", "cup||x", "a|b"], 1)]
+    lines = spark.createDataFrame(rows, "File_Name string, Line_No int, Line string")
+    cleaned = landing_text.clean_lines(lines, ddl)
+    got = landing_text.typed(cleaned, ddl).select("Item", "Price", "Stock").collect()
+    assert sorted(map(tuple, got)) == [("cup", None, None), ("pen", 1.5, 7)]
+    assert [r["Line_No"] for r in landing_text.rejected(cleaned, ddl).collect()] == [4]

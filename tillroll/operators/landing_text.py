@@ -8,8 +8,8 @@ with no Python in the hot path.
 Rules: one trailing carriage return is dropped; empty lines and header lines
 are skipped; fields split on '|' except inside a field wholly in double
 quotes, which loses its quotes; an empty field is NULL. A line must have
-exactly seven fields, bound by position to the landing schema; otherwise it
-is rejected as a short or long row. Values that do not parse become NULL.
+as many fields as the feed's schema has columns, which they are bound to by
+position; otherwise it is rejected as a short or long row. Values that do not parse become NULL.
 """
 
 from __future__ import annotations
@@ -27,12 +27,13 @@ TEXT = "_text"
 FIELDS = "_fields"
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+def clean_lines(lines: DataFrame, ddl: str = schemas.LANDING_DDL) -> DataFrame:
     """Drop one trailing CR; skip empty and header lines; split into fields."""
     text = F.regexp_replace(F.col("Line"), "\r\\z", "")
+    header = "|".join(schemas.struct(ddl).names)
     return (
         lines.select("File_Name", "Line_No", "Line", text.alias(TEXT))
-        .where((F.col(TEXT) != "") & (F.col(TEXT) != schemas.LANDING_HEADER))
+        .where((F.col(TEXT) != "") & (F.col(TEXT) != header))
         .withColumn(FIELDS, F.regexp_extract_all(F.concat(F.lit("|"), TEXT), F.lit(_FIELD), F.lit(1)))
     )
 
@@ -56,25 +57,26 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"), text.try_cast("double"))
 
 
-def typed(cleaned: DataFrame) -> DataFrame:
-    """Seven-field lines bound by position to the landing schema, with their batch day."""
-    return cleaned.where(F.size(FIELDS) == 7).select(
-        field(0).alias("Sale_ID"),
-        field(1).alias("Product_ID"),
-        parse_int(field(2)).alias("Quantity_Sold"),
-        field(3).alias("Vendor_ID"),
-        dates.parse_sale_date(field(4)).alias("Sale_Date"),
-        parse_decimal(field(5)).alias("Sale_Amount"),
-        field(6).alias("Sale_Currency"),
-        dates.batch_day_of(F.col("File_Name")).alias(schemas.DAY),
-    )
+_PARSERS = {"int": parse_int, "double": parse_decimal, "timestamp": dates.parse_sale_date}
+
+
+def typed(cleaned: DataFrame, ddl: str = schemas.LANDING_DDL) -> DataFrame:
+    """Lines with a field for each column of ``ddl``, bound by position, with their batch day."""
+    columns = schemas.struct(ddl).fields
+    values = []
+    for i, column in enumerate(columns):
+        parse = _PARSERS.get(column.dataType.simpleString())
+        value = parse(field(i)) if parse else field(i).try_cast(column.dataType)
+        values.append(value.alias(column.name))
+    return cleaned.where(F.size(FIELDS) == len(columns)).select(
+        *values, dates.batch_day_of(F.col("File_Name")).alias(schemas.DAY))
 
 
-def rejected(cleaned: DataFrame) -> DataFrame:
-    """Lines whose field count is not seven, with the count and the reason."""
-    n = F.size(FIELDS)
-    return cleaned.where(n != 7).select(
+def rejected(cleaned: DataFrame, ddl: str = schemas.LANDING_DDL) -> DataFrame:
+    """Lines with more or fewer fields than ``ddl`` has columns, with the count and the reason."""
+    n, wanted = F.size(FIELDS), len(schemas.struct(ddl).fields)
+    return cleaned.where(n != wanted).select(
         "File_Name", "Line_No", n.cast("int").alias("Field_Count"),
-        F.when(n < 7, F.lit("short row")).otherwise(F.lit("long row")).alias("Reject_Reason"),
+        F.when(n < wanted, F.lit("short row")).otherwise(F.lit("long row")).alias("Reject_Reason"),
         "Line",
     )

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators import quality
+from tillroll.operators import hold, quality
 
 HELD_UNTIL = "Held_Until"
 HELD_FROM = "Held_From"
@@ -181,12 +181,7 @@ class HoldReplay:
 
     def snapshot(self, day: date) -> DataFrame:
         """The hold snapshot written for ``day`` (a batch day), with ``Batch_Date``."""
-        d = F.lit(day).cast("date")
-        return (
-            self.history()
-            .where((F.col(HELD_FROM) <= d) & (F.col(HELD_UNTIL).isNull() | (F.col(HELD_UNTIL) > d)))
-            .select(*schemas.HOLD_COLUMNS, d.alias(schemas.DAY))
-        )
+        return held_on(self.history(), day)
 
     def final_hold(self) -> DataFrame:
         """The hold snapshot after the last batch day."""
@@ -201,6 +196,33 @@ class HoldReplay:
         return self.keys.select("Sale_ID", F.explode("states").alias("s")).select("Sale_ID", "s.*")
 
 
+def held_on(history: DataFrame, day: date) -> DataFrame:
+    """The hold snapshot of ``day`` from a hold history, with ``Batch_Date``."""
+    d = F.lit(day).cast("date")
+    return history.where(
+        (F.col(HELD_FROM) <= d) & (F.col(HELD_UNTIL).isNull() | (F.col(HELD_UNTIL) > d))
+    ).select(*schemas.HOLD_COLUMNS, d.alias(schemas.DAY))
+
+
+def add_day(history: DataFrame, landing_day: DataFrame, day: date) -> DataFrame:
+    """A hold history with the landing rows of ``day`` worked in.
+
+    What the history says of ``day`` and later days is undone first, so adding
+    its last day again changes nothing.
+    """
+    d = F.lit(day).cast("date")
+    past = history.where(F.col(HELD_FROM) < d).withColumn(
+        HELD_UNTIL, F.when(F.col(HELD_UNTIL) < d, F.col(HELD_UNTIL)))
+    landed = landing_day.select("Sale_ID", d.alias("_landed")).distinct()
+    closed = past.join(landed, "Sale_ID", "left").select(
+        *schemas.HOLD_COLUMNS, HELD_FROM, F.coalesce(HELD_UNTIL, "_landed").alias(HELD_UNTIL))
+    repaired = hold.repair_from_hold(
+        landing_day.select(*schemas.LANDING_COLUMNS), past.where(F.col(HELD_UNTIL).isNull()))
+    new = quality.tag_hold_reason(repaired.where(~quality.is_complete()), quality.DEFAULT_RULES)
+    return closed.unionByName(new.select(
+        *schemas.HOLD_COLUMNS, d.alias(HELD_FROM), F.lit(None).cast("date").alias(HELD_UNTIL)))
+
+
 def replay(landing: DataFrame, opening: DataFrame, materialize: bool = False) -> HoldReplay:
     """Replay the repairing refine job over every batch day of ``landing``.
 

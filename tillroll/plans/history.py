@@ -9,7 +9,8 @@ materialised unless a job writes it.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -124,57 +125,64 @@ _LATEST_ORDER = ["Quantity_Sold", "Product_ID", "Sale_Date", "Vendor_ID",
                  "Sale_Amount", "Sale_Currency"]
 
 
-def latest_versions(valid: DataFrame) -> DataFrame:
-    """One row per non-NULL sale key: its row from the latest day it was valid.
+def merge_latest(table: DataFrame | None, valid: DataFrame) -> DataFrame:
+    """The latest-version table with valid rows of one or more days merged in.
 
-    Ties on that day go to the largest quantity, then product, then sale
-    date; ``Versions`` counts the distinct days the sale was valid on. A
-    plain aggregation (``max`` of a struct), so a hot key is combined map-side.
+    The table has one row per non-NULL sale key: ``Latest``, its row from the
+    latest day it was valid, and ``Valid_Days``, the days it was valid on. Ties on
+    that day go to the largest quantity, then product, then sale date. Merging
+    rows that were merged before changes nothing, in whatever order.
     """
-    best = F.max(F.struct(DAY, *_LATEST_ORDER))
-    return (
-        valid.where(F.col("Sale_ID").isNotNull())
-        .groupBy("Sale_ID")
-        .agg(best.alias("b"), F.countDistinct(DAY).cast("int").alias("Versions"))
-        .select("Sale_ID", "b.Product_ID", "b.Quantity_Sold", "b.Vendor_ID", "b.Sale_Date",
-                "b.Sale_Amount", "b.Sale_Currency", F.col("b." + DAY).alias(DAY), "Versions")
-    )
-
+    merged = valid.where(F.col("Sale_ID").isNotNull()).groupBy("Sale_ID").agg(
+        F.max(F.struct(DAY, *_LATEST_ORDER)).alias("Latest"), F.collect_set(DAY).alias("Valid_Days"))
+    if table is None:
+        return merged
+    return table.unionByName(merged).groupBy("Sale_ID").agg(
+        F.max("Latest").alias("Latest"),
+        F.array_distinct(F.flatten(F.collect_list("Valid_Days"))).alias("Valid_Days"))
 
-def merge_latest(current: DataFrame | None, day_rows: DataFrame) -> DataFrame:
-    """Upsert one day's valid rows into the latest-version table.
 
-    A sale's row is replaced when it is valid again on a later day; merging
-    the same day twice changes nothing (``Versions`` counts distinct days).
-    """
-    new = latest_versions(day_rows)
-    if current is None:
-        return new
-    both = current.unionByName(new)
-    best = F.max(F.struct(DAY, *_LATEST_ORDER))
-    merged = both.groupBy("Sale_ID").agg(
-        best.alias("b"),
-        F.max("Versions").alias("_v_max"),
-        F.min(DAY).alias("_d_min"), F.max(DAY).alias("_d_max"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    versions = F.when((F.col("_n") > 1) & (F.col("_d_min") < F.col("_d_max")),
-                      F.col("_v_max") + 1).otherwise(F.col("_v_max"))
-    return merged.select(
-        "Sale_ID", "b.Product_ID", "b.Quantity_Sold", "b.Vendor_ID", "b.Sale_Date",
-        "b.Sale_Amount", "b.Sale_Currency", F.col("b." + DAY).alias(DAY),
-        versions.cast("int").alias("Versions"))
+def latest_versions(table: DataFrame) -> DataFrame:
+    """The latest-version table as sales, with ``Versions``, the number of days each was valid on."""
+    return table.select(
+        "Sale_ID", *[f"Latest.{c}" for c in schemas.LANDING_COLUMNS[1:]], f"Latest.{DAY}",
+        F.size("Valid_Days").alias("Versions"))
 
 
 def latest_valid_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid version of every sale over all days, kept as a table.
 
-    The replay's valid rows are reduced to one row per sale and written as
-    the keyed table; the result is read back from it.
+    The replay's valid rows are merged into the table in date order, a month of
+    days at a time. Each merge reads the table that the one before it wrote.
     """
-    table = f"{new_workspace(spark, 'latest')}/latest_valid_sale"
-    latest_versions(replay_valid_all_days(spark, data_dir)).write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    inp, out = replay_inputs(spark, data_dir)
+    valid = out.materialize().valid()
+    folder, table = new_workspace(spark, "latest"), None
+    for (year, month), days in groupby(_batch_days(inp), lambda d: (d.year, d.month)):
+        path = f"{folder}/{year}-{month:02}"
+        merge_latest(table, valid.where(F.col(DAY).isin(list(days)))).write.parquet(path)
+        table = spark.read.parquet(path)
+    return latest_versions(merge_latest(None, valid) if table is None else table)
+
+
+def hold_history_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held row once, with the days it was held from and until.
+
+    All days but the last are replayed at once and written as the interval
+    table; the last day is then added to it, as a daily run does. Any day's hold is
+    :func:`tillroll.operators.replay.held_on` of this table.
+    """
+    inp = inputs(spark, data_dir)
+    folder, days = new_workspace(spark, "hold_history"), _batch_days(inp)
+    last = days[-1] if days else None
+    before = replay.replay(inp.landing.where(F.col(DAY) < F.lit(last).cast("date")), inp.opening)
+    before.history().write.parquet(f"{folder}/before")
+    table = spark.read.parquet(f"{folder}/before")
+    if last is None:
+        return table
+    today = inp.landing.where(F.col(DAY) == F.lit(last))
+    replay.add_day(table, today, last).write.parquet(f"{folder}/latest")
+    return spark.read.parquet(f"{folder}/latest")
 
 
 def product_daily_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,6 +324,17 @@ def daily_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- learning from the history ----------------------------------------------
 
+def _usd_on(days: list[date]) -> Column:
+    """A vendor's US-dollar sales on the listed days, zero if there are none."""
+    return F.coalesce(F.sum(F.when(F.col(DAY).isin(days), F.col("Amount_USD"))), F.lit(0.0))
+
+
+def _daily_forecast(known: list[date], lookback: int) -> Column:
+    """A vendor's forecast for one day: its mean over the last ``lookback`` known batch days."""
+    recent = known[-lookback:]
+    return _usd_on(recent) / F.lit(float(max(len(recent), 1)))
+
+
 def daily_usd_forecast(spark: SparkSession, data_dir: str, horizon: int = 7,
                        lookback: int = 28) -> DataFrame:
     """Next week's US-dollar sales per vendor, from the daily reports.
@@ -323,23 +342,50 @@ def daily_usd_forecast(spark: SparkSession, data_dir: str, horizon: int = 7,
     The forecast for each of the ``horizon`` days after the last batch day is
     the vendor's mean daily US-dollar sales over the last ``lookback`` batch
     days (days without sales count as zero), together with the number of
-    days the vendor sold on in that window. One aggregation per vendor.
+    days the vendor sold on in that window. A vendor that sold nothing in it
+    gets a forecast of zero. One aggregation per vendor.
     """
-    inp = inputs(spark, data_dir)
-    days = daily.day_list(inp.landing)
-    if not days:
-        return spark.createDataFrame([], "Vendor_ID string, Forecast_Date date, "
-                                         "Forecast_USD double, Active_Days bigint")
-    window = days[-lookback:]
-    per_day = vendor_daily_usd(spark, data_dir).where(F.col(DAY).isin(window))
-    per_vendor = per_day.groupBy("Vendor_ID").agg(
-        (F.coalesce(F.sum("Amount_USD"), F.lit(0.0)) / F.lit(float(len(window)))).alias("Mean"),
-        F.count(F.lit(1)).alias("Active_Days"))
-    last = F.lit(days[-1]).cast("date")
+    days = _batch_days(inputs(spark, data_dir))
+    last = F.lit(days[-1] if days else None).cast("date")
     future = F.sequence(F.date_add(last, 1), F.date_add(last, horizon))
+    per_vendor = vendor_daily_usd(spark, data_dir).groupBy("Vendor_ID").agg(
+        _daily_forecast(days, lookback).alias("Forecast_USD"),
+        F.count(F.when(F.col(DAY).isin(days[-lookback:]), 1)).alias("Active_Days"))
     return per_vendor.select(
-        "Vendor_ID", F.explode(future).alias("Forecast_Date"),
-        F.round("Mean", 2).alias("Forecast_USD"), "Active_Days")
+        "Vendor_ID", F.explode(future).alias("Forecast_Date"), "Forecast_USD", "Active_Days")
+
+
+def daily_usd_forecast_backtest(spark: SparkSession, data_dir: str, first_week=date(2026, 2, 4),
+                                weeks: int = 8, lookback: int = 28) -> DataFrame:
+    """The weekly forecast against what was sold, beside repeating the week before.
+
+    For each week and vendor, the forecast uses only batch days before the week.
+    The errors are the week's absolute misses over all vendors, as a share of its
+    absolute sales; every row of a week carries them.
+    """
+    days = _batch_days(inputs(spark, data_dir))
+    results = []
+    for start in (first_week + timedelta(7 * i) for i in range(weeks)):
+        week = [start + timedelta(i) for i in range(7)]
+        known = [d for d in days if d < start]
+        results.append(F.struct(
+            F.lit(start).alias("Week_Start"),
+            _usd_on(week).alias("Actual_USD"),
+            (_daily_forecast(known, lookback) * 7).alias("Forecast_USD"),
+            _usd_on([d - timedelta(7) for d in week]).alias("Naive_USD")))
+    path = f"{new_workspace(spark, 'backtest')}/weeks"
+    per_vendor = vendor_daily_usd(spark, data_dir).groupBy("Vendor_ID").agg(F.array(*results).alias("weeks"))
+    per_vendor.select("Vendor_ID", F.inline("weeks")).write.parquet(path)
+    weekly = spark.read.parquet(path)
+
+    def error(guess: str) -> Column:
+        missed = F.sum(F.abs(F.col(guess) - F.col("Actual_USD")))
+        return F.try_divide(missed, F.sum(F.abs("Actual_USD")))
+
+    errors = weekly.groupBy("Week_Start").agg(
+        error("Forecast_USD").alias("Week_Error"), error("Naive_USD").alias("Naive_Error"))
+    return weekly.join(errors, "Week_Start").select(
+        "Week_Start", "Vendor_ID", "Actual_USD", "Forecast_USD", "Naive_USD", "Week_Error", "Naive_Error")
 
 
 def hold_release_model(spark: SparkSession, data_dir: str, within: int = 7,
@@ -363,7 +409,8 @@ def hold_release_model(spark: SparkSession, data_dir: str, within: int = 7,
         (F.col("Released").isNotNull()
          & (F.datediff("Released", "First_Held") <= within)).cast("double").alias("y"))
     split = F.date_sub(F.lit(last_known), within + holdout_days)
-    train = labelled.where(F.col("First_Held") <= split)
+    # A label looks ``within`` days ahead, so training ends that long before the test days.
+    train = labelled.where(F.col("First_Held") <= F.date_sub(split, within))
     test = labelled.where(F.col("First_Held") > split)
     base = train.agg(F.avg("y").alias("base")).select(F.coalesce("base", F.lit(0.0)).alias("base"))
     rates = train.groupBy("First_Reason").agg(F.sum("y").alias("k"), F.count(F.lit(1)).alias("n"))

@@ -30,7 +30,7 @@ def _landing_day(inp: Inputs, day) -> DataFrame:
 
 
 def run_through(spark: SparkSession, data_dir: str, day=FIRST_DAY, report: bool = False,
-                repair: bool = True) -> tuple[Inputs, Zones]:
+                repair: bool = True, publish=None) -> tuple[Inputs, Zones]:
     """Run the daily jobs for every batch day up to and including ``day``.
 
     Earlier days are caught up set-based (with repair) or one by one
@@ -48,7 +48,7 @@ def run_through(spark: SparkSession, data_dir: str, day=FIRST_DAY, report: bool
             daily.catch_up(zones, inp.opening, earlier)
         else:
             daily.run_days(zones, inp.opening, earlier, repair=False)
-    daily.run_day(zones, d, inp.opening, inp.dims() if report else None, repair=repair)
+    daily.run_day(zones, d, inp.opening, inp.dims() if report else None, repair=repair, publish=publish)
     return inp, zones
 
 
@@ -111,9 +111,13 @@ def enrich_vendor_usd_day(spark: SparkSession, data_dir: str, day=FIRST_DAY) ->
     return zones.read_day(daily.USD_ENRICHED, day, daily.USD_DDL)
 
 
-def daily_report_day(spark: SparkSession, data_dir: str, day=FIRST_DAY) -> DataFrame:
-    """The ten-column US-dollar sales report of one batch day, after all stages ran."""
-    _, zones = run_through(spark, data_dir, day, report=True)
+def daily_report_day(spark: SparkSession, data_dir: str, day=FIRST_DAY, publish=None) -> DataFrame:
+    """The ten-column US-dollar sales report of one batch day, after all stages ran.
+
+    ``publish``, when given, is called with the report, for example
+    :func:`tillroll.sources.jdbc.publisher` to append it to a database table.
+    """
+    _, zones = run_through(spark, data_dir, day, report=True, publish=publish)
     return enrich.project_report(zones.read_day(daily.USD_ENRICHED, day, daily.USD_DDL))
 
 
