@@ -120,6 +120,39 @@ def test_near_copies_match_brute_force(spark):
     assert {got[i] for i in range(90)} == {0, 1, 2, 3}
 
 
+@pytest.mark.parametrize("block", [1000, 10])
+def test_large_groups_leave_no_similar_pair_unchecked(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK", block)
+    rng = random.Random(14)
+    base = _prose(rng, 200).split()
+    docs = []
+    for i in range(80):
+        text = list(base)
+        for _ in range(rng.randint(0, 6)):
+            text[rng.randrange(len(text))] = f"changed{i}"
+        docs.append((i, " ".join(text)))
+    labelled = {i: near_copies.label_occurrences(shingles(words(t))) for i, t in docs}
+    sketches = {i: near_copies.order_sketches(h).tolist() for i, h in labelled.items()}
+    classes = spark.createDataFrame(list(sketches.items()), "doc_id long, sketches array<long>")
+    # Even documents are joined already, the others are all by themselves.
+    reached = spark.createDataFrame([(i, 0) for i in range(0, 80, 2)], "node long, component long")
+    found = near_copies._left_apart(classes, reached, _docs(spark, docs).select("doc_id", "text"), 0.8, False)
+    found = {tuple(sorted(r)) for r in found.collect()}
+    held: dict[tuple, list[int]] = {}
+    for i, values in sketches.items():
+        for key in enumerate(values):
+            held.setdefault(key, []).append(i)
+    wanted = set()
+    for a in labelled:
+        for b in range(a + 1, 80):
+            x, y = set(labelled[a].tolist()), set(labelled[b].tolist())
+            first = next((k for k in enumerate(sketches[a]) if sketches[b][k[0]] == k[1]), None)
+            if first and len(held[first]) > near_copies.SMALL_GROUP and (a % 2 or b % 2) and len(x & y) >= 0.8 * len(x | y):
+                wanted.add((a, b))
+    assert len(wanted) > 100 and wanted <= found
+    assert all(a % 2 or b % 2 for a, b in found)
+
+
 def test_article_blocks_on_unseen_layouts():
     tagger = article_text.trained_tagger(200)
     wrong = total = 0

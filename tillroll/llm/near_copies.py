@@ -9,6 +9,11 @@ A candidate pair is verified by aligning the two texts' shingles within a band
 around the diagonal. Its similarity is the number of shingles aligned in order
 over the number in either text. Texts with the same words are one class and are
 aligned once.
+
+In a large group of candidates, each text is first aligned with its nearest ones
+only, which joins most near copies. Then every pair that this has left apart is
+compared by shingle counts, in blocks, and aligned if the counts allow it. So no
+candidate pair that could join two classes goes unchecked.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -33,6 +39,10 @@ SMALL_GROUP = 24
 NEAREST = 4
 #: Texts of a large group that are compared at a time; a text looks back over one such window.
 WINDOW = 2000
+#: Texts of a large group that are compared with as many others in one step.
+BLOCK = 1000
+#: Counters in a text's profile of shingle counts.
+PROFILE = 256
 
 _SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -157,19 +167,115 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return checkpointed(map_rows(both, align, "a long, b long"))
 
 
-def _connected(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """Components (node, component) of the similar pairs.
+def _split_groups(classes: DataFrame, reached: DataFrame) -> DataFrame:
+    """Members of the large groups whose texts are still in several components.
+
+    ``blocks`` lists the blocks that a member's own block is compared with. The
+    largest component has blocks of its own, which need no comparing with each other.
+    """
+    placed = classes.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("component"), F.posexplode("sketches").alias("number", "value")
+    )
+    sizes = placed.groupBy("number", "value", "component").agg(F.count("*").alias("n"))
+    groups = sizes.groupBy("number", "value").agg(
+        F.sum("n").alias("size"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("main")
+    )
+    groups = groups.where((F.col("size") > SMALL_GROUP) & (F.col("size") > F.col("most")))
+    rest, main = (F.ceil(F.col(n) / BLOCK) for n in ("others", "most"))
+    is_main = F.col("component") == F.col("main")
+    place = lambda n: F.pmod(F.xxhash64("doc_id"), n)
+    return (
+        placed.join(groups.withColumn("others", F.col("size") - F.col("most")), ["number", "value"])
+        .withColumn("block", F.when(is_main, rest + place(main)).otherwise(place(rest)))
+        .withColumn("blocks", F.sequence(F.lit(0).cast("long"), F.when(is_main, rest - 1).otherwise(rest + main - 1)))
+        .select("number", "value", "doc_id", "component", "block", "blocks")
+    )
+
+
+def _profiles(docs: DataFrame) -> DataFrame:
+    """doc_id, sketches and the counts of a text's labelled shingles by hash."""
+
+    def work(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text in rows:
+            labelled = label_occurrences(shingles(words(text)))
+            counts = np.bincount((labelled % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE)
+            yield doc_id, order_sketches(labelled).tolist(), counts.astype(np.int32).tobytes()
+
+    return map_rows(docs, work, "doc_id long, sketches array<long>, profile binary")
+
+
+def _plausible(held: list[tuple], number: int, least: float, closest: bool) -> Iterator[tuple]:
+    """Pairs from two blocks (or within one) that lie in different components and may be similar enough.
+
+    The difference between two profiles is at most the number of shingles that the
+    texts don't share, so no pair of similarity ``least`` is passed over.
+    """
+    ids, parts, blocks = (np.array([h[k] for h in held]) for k in range(3))
+    table = np.array([h[3] for h in held])
+    counts = np.array([np.frombuffer(h[4], np.int32) for h in held])
+    total = counts.sum(1)
+    found = {}
+    for i in np.flatnonzero(blocks == blocks[0]).tolist():
+        apart = parts != parts[i]
+        apart[: i + 1] = False
+        if blocks[-1] != blocks[0]:
+            apart &= blocks != blocks[0]
+        j = np.flatnonzero(apart)
+        j = j[~(table[j, :number] == table[i, :number]).any(1)]
+        allowed = (total[j] + total[i]) * (1 - least) / (1 + least) + 1e-6
+        near = abs(total[j] - total[i]) <= allowed
+        j, allowed = j[near], allowed[near]
+        differ = abs(counts[j] - counts[i]).sum(1)
+        for k in np.flatnonzero(differ <= allowed).tolist():
+            pair = int(ids[i]), int(ids[j[k]])
+            if closest:
+                sides = parts[i], parts[j[k]]
+                found[sides] = min(found.get(sides, (np.inf,)), (differ[k] / allowed[k], pair))
+            else:
+                yield pair
+    yield from (pair for _, pair in found.values())
+
+
+def _left_apart(classes: DataFrame, reached: DataFrame, docs: DataFrame, least: float, closest: bool) -> DataFrame:
+    """Pairs (a, b) of large groups that could still join two components; ``closest``: one for each two in a block."""
+
+    def work(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (number, *_), members in groupby(rows, key=lambda r: r[:4]):
+            yield from _plausible([m[4:] for m in members], number, least, closest)
+
+    members = checkpointed(_split_groups(classes, reached))
+    profiles = checkpointed(_profiles(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")))
+    dealt = members.withColumn("other", F.explode("blocks")).join(profiles, "doc_id")
+    dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    key = ["number", "value", "low", "high"]
+    ready = dealt.repartition(*key).sortWithinPartitions(*key, "block", "doc_id")
+    return checkpointed(
+        map_rows(ready.select(*key, "doc_id", "component", "block", "sketches", "profile"), work, "a long, b long").distinct()
+    )
+
+
+def _connected(classes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Components (node, component) of the similar pairs among class representatives.
 
     Every text is aligned with its nearest partners first. The other pairs need
     aligning only where that has left their texts apart.
     """
+    pairs = checkpointed(_candidates(classes))
     texts = _encoded(pairs, docs)
     links = _verified(pairs.where("nearest"), texts, least)
     first = checkpointed(connected_components(links))
     sides = [first.select(F.col("node").alias(k), F.col("component").alias(f"in_{k}")) for k in ("a", "b")]
     others = pairs.where("not nearest").join(sides[0], "a", "left").join(sides[1], "b", "left")
     apart = F.coalesce("in_a", "a") != F.coalesce("in_b", "b")
-    return connected_components(links.union(_verified(others.where(apart).select("a", "b"), texts, least)))
+    links = links.union(_verified(others.where(apart).select("a", "b"), texts, least))
+    reached = checkpointed(connected_components(links))
+    for closest in (True, False):
+        rest = _left_apart(classes, reached, docs, least, closest)
+        if rest.isEmpty():
+            break
+        links = links.union(_verified(rest, _encoded(rest, docs), least))
+        reached = checkpointed(connected_components(links))
+    return reached
 
 
 def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -187,8 +293,7 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     described = described.groupBy("doc_id").agg(F.min(F.struct("name", "sketches")).alias("d")).select("doc_id", "d.*")
     classes = described.where("name is not null").groupBy("name")
     classes = checkpointed(classes.agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches")))
-    pairs = checkpointed(_candidates(classes))
-    reached = _connected(pairs, texts, similarity)
+    reached = _connected(classes, texts, similarity)
     found = (
         classes.select("name", F.col("doc_id").alias("first_id"))
         .join(reached.withColumnRenamed("node", "first_id"), "first_id", "left")
