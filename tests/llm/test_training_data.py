@@ -136,7 +136,8 @@ def test_large_groups_leave_no_similar_pair_unchecked(spark, monkeypatch, block)
     classes = spark.createDataFrame(list(sketches.items()), "doc_id long, sketches array<long>")
     # Even documents are joined already, the others are all by themselves.
     reached = spark.createDataFrame([(i, 0) for i in range(0, 80, 2)], "node long, component long")
-    found = near_copies._left_apart(classes, reached, _docs(spark, docs).select("doc_id", "text"), 0.8, False)
+    facing = near_copies._facing_blocks(classes, reached, _docs(spark, docs).select("doc_id", "text"))
+    found = near_copies._left_apart(facing, 0.8, False)
     found = {tuple(sorted(r)) for r in found.collect()}
     held: dict[tuple, list[int]] = {}
     for i, values in sketches.items():

@@ -236,22 +236,25 @@ def _plausible(held: list[tuple], number: int, least: float, closest: bool) -> I
     yield from (pair for _, pair in found.values())
 
 
-def _left_apart(classes: DataFrame, reached: DataFrame, docs: DataFrame, least: float, closest: bool) -> DataFrame:
-    """Pairs (a, b) of large groups that could still join two components; ``closest``: one for each two in a block."""
-
-    def work(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (number, *_), members in groupby(rows, key=lambda r: r[:4]):
-            yield from _plausible([m[4:] for m in members], number, least, closest)
-
+def _facing_blocks(classes: DataFrame, reached: DataFrame, docs: DataFrame) -> DataFrame:
+    """Members of split groups with their profiles, once for every two blocks (low, high) to compare."""
     members = checkpointed(_split_groups(classes, reached))
-    profiles = checkpointed(_profiles(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")))
+    profiles = _profiles(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
     dealt = members.withColumn("other", F.explode("blocks")).join(profiles, "doc_id")
     dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     key = ["number", "value", "low", "high"]
     ready = dealt.repartition(*key).sortWithinPartitions(*key, "block", "doc_id")
-    return checkpointed(
-        map_rows(ready.select(*key, "doc_id", "component", "block", "sketches", "profile"), work, "a long, b long").distinct()
-    )
+    return ready.select(*key, "doc_id", "component", "block", "sketches", "profile")
+
+
+def _left_apart(facing: DataFrame, least: float, closest: bool) -> DataFrame:
+    """Pairs (a, b) that could still join two components; ``closest``: one for each two that meet in a block."""
+
+    def work(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (number, *_), members in groupby(rows, key=lambda r: r[:4]):
+            yield from _plausible([m[4:] for m in members], number, least, closest)
+
+    return checkpointed(map_rows(facing, work, "a long, b long").distinct())
 
 
 def _connected(classes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
@@ -269,12 +272,16 @@ def _connected(classes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     apart = F.coalesce("in_a", "a") != F.coalesce("in_b", "b")
     links = links.union(_verified(others.where(apart).select("a", "b"), texts, least))
     reached = checkpointed(connected_components(links))
+    facing = None
     for closest in (True, False):
-        rest = _left_apart(classes, reached, docs, least, closest)
+        facing = facing or _facing_blocks(classes, reached, docs)
+        rest = _left_apart(facing, least, closest)
         if rest.isEmpty():
             break
-        links = links.union(_verified(rest, _encoded(rest, docs), least))
-        reached = checkpointed(connected_components(links))
+        found = _verified(rest, _encoded(rest, docs), least)
+        if not found.isEmpty():
+            links, facing = links.union(found), None
+            reached = checkpointed(connected_components(links))
     return reached
 
 
