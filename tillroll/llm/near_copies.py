@@ -264,18 +264,19 @@ def _connected(classes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     aligning only where that has left their texts apart.
     """
     pairs = checkpointed(_candidates(classes))
-    texts = _encoded(pairs, docs)
-    links = _verified(pairs.where("nearest"), texts, least)
-    first = checkpointed(connected_components(links))
-    sides = [first.select(F.col("node").alias(k), F.col("component").alias(f"in_{k}")) for k in ("a", "b")]
+    nearest = pairs.where("nearest")
+    links = _verified(nearest, _encoded(nearest, docs), least)
+    reached = checkpointed(connected_components(links))
+    sides = [reached.select(F.col("node").alias(k), F.col("component").alias(f"in_{k}")) for k in ("a", "b")]
     others = pairs.where("not nearest").join(sides[0], "a", "left").join(sides[1], "b", "left")
     apart = F.coalesce("in_a", "a") != F.coalesce("in_b", "b")
-    links = links.union(_verified(others.where(apart).select("a", "b"), texts, least))
-    reached = checkpointed(connected_components(links))
+    others = others.where(apart).select("a", "b")
     facing = None
     for closest in (True, False):
         facing = facing or _facing_blocks(classes, reached, docs)
         rest = _left_apart(facing, least, closest)
+        if closest:
+            rest = checkpointed(rest.union(others).distinct())
         if rest.isEmpty():
             break
         found = _verified(rest, _encoded(rest, docs), least)
