@@ -87,6 +87,27 @@ def test_secrets_by_shape_and_by_randomness(spark):
     assert clean.where("doc_id = 101").first().text == "[secret] [secret]"
 
 
+def test_secrets_in_key_lists_and_short_texts(spark):
+    # Made-up keys for this test.
+    rng = random.Random(15)
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    key = lambda n: "".join(rng.choices(symbols, k=n))
+    lists = [(i, [key(n) for _ in range(50)]) for i, n in enumerate((20, 24, 32, 40))]
+    short = [(10 + i, [key(20 + i % 21)]) for i in range(84)]
+    names = "MAX_RETRIES_BEFORE_TIMEOUT AbstractConnectionFactoryBuilder read_only_replica_set_name docs/install/linux-notes"
+    docs = [(i, "\n".join(keys)) for i, keys in lists] + [(i, f"my key is {k}, keep it") for i, (k,) in short]
+    docs += [(200, names), *((300 + i, _prose(rng, 80)) for i in range(20))]
+    got = {r.doc_id: r.spans for r in secrets.find_secrets(_docs(spark, docs)).collect()}
+    text = dict(docs)
+    for part in (*([x] for x in lists), short):
+        keys = [(i, k) for i, ks in part for k in ks]
+        found = {(i, text[i][s.start : s.end]) for i, _ in part for s in got[i] if s.kind == "random"}
+        assert len(found & set(keys)) >= 0.9 * len(keys)
+    assert got[200] == []
+    alone = secrets.find_secrets(_docs(spark, docs[:1])).first().spans
+    assert len(alone) >= 45
+
+
 def test_chat_snapshots_collapse(spark):
     # Made-up chat turns for this test.
     say = lambda conv, *texts: [(conv, i, ("user", "bot")[i % 2], t) for i, t in enumerate(texts)]

@@ -9,10 +9,12 @@ base64):
 * runs: do values above and below the middle of the alphabet alternate as they should?
 * serial correlation: is a symbol independent of the one before it?
 
-A run is a discovery when it passes all three as random and is at the same time
-too even to have been drawn from its own document's characters. The second
-p-value is held to a false-discovery rate over the whole corpus, separately for
-each length class, since short runs are many and tell little.
+A run is a discovery when it passes all three as random and its characters are at
+the same time unlike those of ordinary words, by a chi-squared test. The words'
+characters are counted over all documents, so a short text or a list of keys is
+judged like any other. The second p-value is held to a false-discovery rate over
+the whole corpus, separately for each length class, since short runs are many and
+tell little.
 """
 
 from __future__ import annotations
@@ -51,12 +53,21 @@ _ENCODINGS = [
 ]
 
 
-def _two_sided(z: float) -> float:
-    return math.erfc(abs(z) / math.sqrt(2))
+#: Characters of about a thousand letters of English, so that a table without prose has ordinary words too.
+_LETTERS = dict(
+    zip(
+        "etaoinshrdlcumwfgypbvkjxqz",
+        (127, 91, 82, 75, 70, 67, 63, 61, 60, 43, 40, 28, 28, 24, 24, 22, 20, 20, 19, 15, 10, 8, 2, 2, 1, 1),
+        strict=True,
+    )
+)
+_PROSE = np.full(128, 0.5)
+for _letter, _n in _LETTERS.items():
+    _PROSE[[ord(_letter), ord(_letter.upper())]] += _n, _n / 25
 
 
-def _below(z: float) -> float:
-    return max(math.erfc(-z / math.sqrt(2)) / 2, 1e-300)
+def _two_sided(z: float) -> float:
+    return math.erfc(abs(z) / math.sqrt(2))
 
 
 def randomness(run: str) -> tuple[float, str]:
@@ -80,20 +91,55 @@ def randomness(run: str) -> tuple[float, str]:
     return min(_two_sided(even), _two_sided((runs - expected) / math.sqrt(spread)), _two_sided(serial)), alphabet
 
 
-def text_likeness(run: str, alphabet: str, text: str) -> float:
-    """Probability that characters drawn from ``text`` would be spread as evenly as in ``run``.
+def word_characters(docs: DataFrame) -> np.ndarray:
+    """How often ordinary words have each ASCII character, over all documents.
+
+    Everything outside the long runs counts, so keys don't count as words.
+    """
+
+    def work(rows: Iterator[tuple]) -> Iterator[tuple]:
+        counts = np.zeros(256, np.int64)
+        for (text,) in rows:
+            rest = _RUN.sub("", text or "").encode("utf-8", "replace")
+            counts += np.bincount(np.frombuffer(rest, np.uint8), minlength=256)
+        yield from ((c, int(counts[c])) for c in range(128))
+
+    parts = map_rows(docs.select(F.col("text").cast("string")), work, "character int, n long")
+    counts = _PROSE.copy()
+    for r in parts.groupBy("character").agg(F.sum("n").alias("n")).collect():
+        counts[r.character] += r.n
+    return counts
+
+
+def word_likeness(run: str, alphabet: str, characters: np.ndarray) -> float:
+    """Probability that characters of ordinary words differ from their frequencies as much as ``run`` does.
 
-    Compares the number of equal pairs in the run with its mean and variance
-    under the text's own frequencies of the alphabet's symbols.
+    A chi-squared test in which rare symbols share a class, so that the run is
+    expected to have at least one character of each class. A run in capitals, as
+    of a constant's name, is compared with the words' letters in either case.
     """
-    shares = np.array([text.count(c) for c in alphabet], float) - [run.count(c) for c in alphabet]
-    shares = (shares + 0.5) / (shares + 0.5).sum()
     n = len(run)
-    pairs = n * (n - 1) / 2
-    second, third = float((shares**2).sum()), float((shares**3).sum())
-    variance = pairs * second * (1 - second) + n * (n - 1) * (n - 2) * (third - second**2)
-    equal = sum(run.count(c) * (run.count(c) - 1) / 2 for c in set(run))
-    return _below((equal - pairs * second) / math.sqrt(variance))
+    symbols = np.array([ord(c) for c in alphabet])
+    shares = characters[symbols]
+    if min(sum(map(str.islower, run)), sum(map(str.isupper, run))) <= n / 10:
+        shares = shares + [characters[ord(c.swapcase())] if c.isalpha() else 0 for c in alphabet]
+    order = np.argsort(shares, kind="stable")
+    expected = n * shares[order] / shares.sum()
+    seen = np.bincount([ord(c) for c in run], minlength=128)[symbols[order]]
+    ends = []
+    waiting = 0.0
+    for at, e in enumerate(expected):
+        waiting += e
+        if waiting >= 1:
+            ends.append(at + 1)
+            waiting = 0.0
+    starts = [0, *ends[:-1]]  # what is left after the last full class belongs to it
+    expected, seen = np.add.reduceat(expected, starts), np.add.reduceat(seen, starts)
+    free = max(len(starts) - 1, 1)
+    # Wilson and Hilferty: the cube root of chi-squared is close to normal.
+    root = (float(((seen - expected) ** 2 / expected).sum()) / free) ** (1 / 3)
+    z = (root - 1 + 2 / (9 * free)) / math.sqrt(2 / (9 * free))
+    return max(math.erfc(z / math.sqrt(2)) / 2, 1e-300)
 
 
 def known_shapes(text: str) -> list[tuple[str, int, int]]:
@@ -107,7 +153,7 @@ def known_shapes(text: str) -> list[tuple[str, int, int]]:
     return out + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
-def random_runs(text: str) -> list[tuple[int, int, int, float]]:
+def random_runs(text: str, characters: np.ndarray) -> list[tuple[int, int, int, float]]:
     """(start, end, length class, p-value) of the runs that pass as random."""
     out = []
     for m in _RUN.finditer(text):
@@ -116,11 +162,11 @@ def random_runs(text: str) -> list[tuple[int, int, int, float]]:
             continue  # one case and no digit: a long word
         least, alphabet = randomness(run)
         if least >= NOT_RANDOM:
-            out.append((*m.span(), len(run).bit_length(), text_likeness(run, alphabet, text)))
+            out.append((*m.span(), len(run).bit_length(), word_likeness(run, alphabet, characters)))
     return out
 
 
-def discovery_limits(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> dict[int, float]:
+def discovery_limits(docs: DataFrame, characters: np.ndarray, rate: float = FALSE_DISCOVERIES) -> dict[int, float]:
     """For each length class, the largest p-value that keeps the false-discovery rate.
 
     Benjamini-Hochberg over all runs of all documents. The runs are counted by
@@ -137,7 +183,7 @@ def discovery_limits(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> dict[i
                 if not (run.islower() and run.isalpha()):
                     least, alphabet = randomness(run)
                     if least >= NOT_RANDOM:
-                        tenth = int(-10 * math.log10(text_likeness(run, alphabet, text)))
+                        tenth = int(-10 * math.log10(word_likeness(run, alphabet, characters)))
                 counts[kind, tenth] = counts.get((kind, tenth), 0) + 1
         for (kind, tenth), n in counts.items():
             yield kind, tenth, n
@@ -156,11 +202,11 @@ def discovery_limits(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> dict[i
     return limits
 
 
-def spans_of(text: str | None, limits: dict[int, float]) -> list[tuple[str, int, int]]:
+def spans_of(text: str | None, characters: np.ndarray, limits: dict[int, float]) -> list[tuple[str, int, int]]:
     """All secrets of a text, by start and then by kind; random runs only where no known shape lies."""
     text = text or ""
     found = known_shapes(text)
-    for start, end, kind, p in random_runs(text):
+    for start, end, kind, p in random_runs(text, characters):
         if p <= limits.get(kind, -1.0) and not any(a < end and start < b for _, a, b in found):
             found.append(("random", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
@@ -173,11 +219,12 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFrame:
     null or empty text has none. Null and repeated doc_ids are reported row by
     row, and other columns are ignored.
     """
-    limits = discovery_limits(docs, rate)
+    characters = word_characters(docs)
+    limits = discovery_limits(docs, characters, rate)
 
     def work(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
-            found = spans_of(text, limits)
+            found = spans_of(text, characters, limits)
             yield doc_id, [{"kind": k, "start": a, "end": b} for k, a, b in found]
 
     columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -186,11 +233,12 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]", rate: float = FALSE_DISCOVERIES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; all rows and other columns stay."""
-    limits = discovery_limits(docs, rate)
+    characters = word_characters(docs)
+    limits = discovery_limits(docs, characters, rate)
 
     @F.pandas_udf("string")
     def redact(texts):
-        return texts.map(lambda t: t if t is None else _replaced(t, spans_of(t, limits), mark))
+        return texts.map(lambda t: t if t is None else _replaced(t, spans_of(t, characters, limits), mark))
 
     return docs.withColumn("text", redact(F.col("text").cast("string")))
 
