@@ -275,6 +275,26 @@ def test_contamination_finds_planted_items(spark):
     assert contamination.find_contamination(_docs(spark, docs), bench.limit(0)).count() == 0
 
 
+def test_contamination_finds_edited_items_that_stand_in_several_versions(spark):
+    rng = random.Random(16)
+    texts = [_prose(rng, rng.randint(40, 100)) for _ in range(40)]
+    others = [_prose(rng, 100) for _ in range(40)]
+    items = [(10 * i + k, t) for i, t in enumerate(texts) for k in range(5)]
+    items += [(1000 + i, t) for i, t in enumerate(others)]
+    docs = []
+    for i, text in enumerate(texts):
+        edited = text.split()
+        for at in range(10, len(edited), 40):
+            edited[at] = "edited"
+        docs.append((i, f"{_prose(rng, 50)} {' '.join(edited)} {_prose(rng, 50)}"))
+        # Cut short, with another item right behind it.
+        docs.append((100 + i, " ".join(text.split()[: int(0.85 * len(text.split()))]) + " " + others[i]))
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in contamination.find_contamination(_docs(spark, docs), bench).collect()}
+    want = {(d + i, 10 * i + k) for i in range(40) for k in range(5) for d in (0, 100)}
+    assert got == want | {(100 + i, 1000 + i) for i in range(40)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, 60 + i) for i in range(9)] + [(99, 99), (1, 2), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -1,137 +1,106 @@
 """Find benchmark items inside documents.
 
-Every document is read in windows as long as the benchmark items, and each
-window gets a 64-bit SimHash of its weighted five-word shingles. The items'
-fingerprints are indexed by blocks of bits: two fingerprints within the radius
-agree on some block up to a few flipped bits, and the index holds every such
-variant, so no item within the radius is missed. The candidates are then
-compared by exact weighted-shingle similarity.
-
-A window that shares no shingle with any item can't pass that comparison, so
-only windows around shared shingles are fingerprinted.
+Every document is read in windows as long as the benchmark items, and a window
+holds an item if it has enough of the item's weighted five-word shingles. A
+shingle that several items share weighs less.
+
+The search is exact. A window that lacks all of an item's heaviest shingles, up
+to the weight that may be missing, can't reach the similarity. So each item is
+indexed by these shingles alone, and only where one of them stands are windows
+compared with it.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_rows
-from tillroll.llm.text import label_occurrences, mix, shingles, words
+from tillroll.llm.text import label_occurrences, shingles, words
 
 SIMILARITY = 0.8
-RADIUS = 17
-#: Bits of the fingerprint's blocks.
-BLOCKS = (11, 11, 11, 11, 10, 10)
 #: Items compared with all documents in one pass; a larger benchmark takes several.
 ITEMS_PER_PASS = 20_000
 
-_FLIPS = RADIUS // len(BLOCKS)
-_STARTS = np.cumsum([0, *BLOCKS[:-1]])
-
-
-def _signs(hashes: np.ndarray) -> np.ndarray:
-    """The 64 bits of each shingle's hash as +1 and -1."""
-    bits = np.unpackbits(mix(hashes).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    return bits.astype(np.float32) * 2 - 1
-
-
-def _packed(sums: np.ndarray) -> np.ndarray:
-    return np.packbits(sums > 0, axis=1, bitorder="little").view(np.uint64).ravel()
-
 
 class ItemIndex:
-    """Benchmark items by window length, with their fingerprints' blocks and variants."""
+    """Benchmark items by the shingles of which a similar window has at least one."""
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    def __init__(self, items: list[tuple[int, str]], least: float = SIMILARITY) -> None:
         parts = {i: shingles(words(text)) for i, text in items}
         parts = {i: s for i, s in parts.items() if len(s)}
         every = np.concatenate([np.unique(s) for s in parts.values()] or [np.empty(0, np.uint64)])
+        self.least = least
         self.known, seen = np.unique(every, return_counts=True)
         #: A shingle that several items share says less about each of them.
-        self.weight = (1 / seen).astype(np.float32)
+        self.weight = 1 / seen
         self.first = np.zeros(1 << 16, bool)
         self.first[(self.known >> np.uint64(48)).astype(int)] = True
-        self.items: dict[int, list[int]] = defaultdict(list)
-        self.labelled, self.total = {}, {}
-        prints: dict[int, list[int]] = defaultdict(list)
+        self.length = {i: len(s) for i, s in parts.items()}
+        self.longest = max(self.length.values(), default=0)
+        self.members, self.labelled, self.total = {}, {}, {}
+        self.owners: dict[int, list[int]] = defaultdict(list)
         for i, s in parts.items():
-            w = self.weights(s)
+            at = np.searchsorted(self.known, s)
+            w = self.weight[at]
+            self.members[i] = np.unique(at)
             self.labelled[i] = dict(zip(label_occurrences(s).tolist(), w.tolist(), strict=True))
             self.total[i] = float(w.sum())
-            self.items[len(s)].append(i)
-            prints[len(s)].append(int(_packed((_signs(s) * w[:, None]).sum(0, keepdims=True))[0]))
-        self.prints = {n: np.array(p, np.uint64) for n, p in prints.items()}
-        self.least_total = {n: min(self.total[i] for i in ids) for n, ids in self.items.items()}
-        self.blocks = {n: [self._variants(p, b) for b in range(len(BLOCKS))] for n, p in self.prints.items()}
-
-    @staticmethod
-    def _variants(prints: np.ndarray, block: int) -> dict[int, list[int]]:
-        """Positions of the fingerprints under each value that differs from their block by few bits."""
-        flips = [sum(1 << k for k in c) for r in range(_FLIPS + 1) for c in combinations(range(BLOCKS[block]), r)]
-        out: dict[int, list[int]] = defaultdict(list)
-        for at, value in enumerate(_block(prints, block).tolist()):
-            for flip in flips:
-                out[value ^ flip].append(at)
-        return out
-
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        """Positions of the shingles that some item has."""
+            heaviest = np.argsort(-w, kind="stable")
+            enough = np.searchsorted(w[heaviest].cumsum(), (1 - least) * self.total[i] + 1e-6) + 1
+            for k in np.unique(at[heaviest[:enough]]).tolist():
+                self.owners[k].append(i)
+
+    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the shingles that some item has, and their numbers in ``known``."""
         maybe = np.flatnonzero(self.first[(hashes >> np.uint64(48)).astype(int)])
-        at = np.searchsorted(self.known, hashes[maybe]).clip(0, max(len(self.known) - 1, 0))
-        return maybe[self.known[at] == hashes[maybe]] if len(self.known) else maybe[:0]
-
-    def weights(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.known, hashes).clip(0, len(self.known) - 1)
-        return np.where(self.known[at] == hashes, self.weight[at], np.float32(1))
-
-    def near(self, length: int, prints: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(window, item) pairs whose fingerprints are within the radius."""
-        found: set[tuple[int, int]] = set()
-        for b, variants in enumerate(self.blocks[length]):
-            for window, value in enumerate(_block(prints, b).tolist()):
-                found.update((window, at) for at in variants.get(value, ()))
-        if found:
-            pairs = np.array(sorted(found))
-            apart = np.bitwise_count(prints[pairs[:, 0]] ^ self.prints[length][pairs[:, 1]])
-            yield from ((w, self.items[length][at]) for w, at in pairs[apart <= RADIUS].tolist())
-
-    def search(self, text: str | None, least: float) -> dict[int, tuple[float, int, int]]:
+        if not len(maybe):
+            return maybe, maybe
+        at = np.searchsorted(self.known, hashes[maybe]).clip(0, len(self.known) - 1)
+        same = self.known[at] == hashes[maybe]
+        return maybe[same], at[same]
+
+    def search(self, text: str | None) -> dict[int, tuple[float, int, int]]:
         """For each item in the text, the best window: (similarity, first word, number of shingles)."""
         hashes = shingles(words(text))
         best: dict[int, tuple[float, int, int]] = {}
-        if not len(hashes):
-            return best
-        shared = self.places(hashes)
+        shared, numbers = self.places(hashes)
         if not len(shared):
             return best
-        longest = max(self.prints)
-        for region in np.split(shared, np.flatnonzero(np.diff(shared) > longest) + 1):
-            low, high = max(0, int(region[0]) - longest), min(len(hashes), int(region[-1]) + longest + 1)
-            part = hashes[low:high]
-            sums = np.zeros((len(part) + 1, 64), np.float64)
-            np.cumsum(_signs(part) * self.weights(part)[:, None], axis=0, out=sums[1:])
-            known = np.zeros(len(part) + 1)
-            known[region - low + 1] = self.weights(hashes[region])
-            known = np.cumsum(known)
-            for length in self.prints:
-                width = min(length, len(part))
-                # A window whose known shingles weigh too little can't reach the similarity.
-                weight = known[width:] - known[: len(known) - width]
-                starts = np.flatnonzero(weight >= least * self.least_total[length] - 1e-6)
-                if not len(starts):
-                    continue
-                prints = _packed(sums[starts + width] - sums[starts])
-                for window, item in self.near(length, prints):
-                    at = int(starts[window])
-                    score = self.similarity(item, part[at : at + width])
-                    if score >= least and score > best.get(item, (0.0,))[0]:
-                        best[item] = score, low + at, width
+        cuts = np.flatnonzero(np.diff(shared) > self.longest) + 1
+        for region, known in zip(np.split(shared, cuts), np.split(numbers, cuts), strict=True):
+            for item in {i for k in np.unique(known).tolist() for i in self.owners.get(k, ())}:
+                mine = np.isin(known, self.members[item])
+                found = self.best_window(item, hashes, region[mine], self.weight[known[mine]])
+                if found[0] >= self.least and found[0] > best.get(item, (0.0,))[0]:
+                    best[item] = found
+        return best
+
+    def best_window(
+        self, item: int, hashes: np.ndarray, places: np.ndarray, weights: np.ndarray
+    ) -> tuple[float, int, int]:
+        """The window most similar to the item, whose shingles stand at ``places``."""
+        best = (0.0, 0, 0)
+        width = min(self.length[item], len(hashes))
+        if weights.sum() < self.least * self.total[item] - 1e-6:
+            return best
+        low, high = max(0, int(places[0]) - width), min(len(hashes), int(places[-1]) + width + 1)
+        sums = np.zeros(high - low + 1)
+        sums[places - low + 1] = weights
+        sums = sums.cumsum()
+        # Repeats count here as often as they stand, so this is the most that a window can reach.
+        most = ((sums[width:] - sums[:-width]) / self.total[item]).round(9)
+        starts = np.flatnonzero(most >= self.least - 1e-6)
+        for at in starts[np.argsort(-most[starts], kind="stable")].tolist():
+            if most[at] <= best[0] + 1e-8:
+                break
+            score = self.similarity(item, hashes[low + at : low + at + width])
+            if score > best[0]:
+                best = score, low + at, width
         return best
 
     def similarity(self, item: int, window: np.ndarray) -> float:
@@ -140,10 +109,6 @@ class ItemIndex:
         return sum(mine.get(h, 0.0) for h in label_occurrences(window).tolist()) / self.total[item]
 
 
-def _block(prints: np.ndarray, block: int) -> np.ndarray:
-    return (prints >> np.uint64(_STARTS[block])) & np.uint64((1 << BLOCKS[block]) - 1)
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document and benchmark item found in it.
 
@@ -162,11 +127,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     found = None
     for k in range(passes):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k) if passes > 1 else items
-        index = ItemIndex(sorted((r.item_id, r.text) for r in block.collect()))
+        index = ItemIndex(sorted((r.item_id, r.text) for r in block.collect()), similarity)
 
         def work(rows: Iterator[tuple], index: ItemIndex = index) -> Iterator[tuple]:
             for doc_id, text in rows:
-                for item, (score, at, width) in index.search(text, similarity).items():
+                for item, (score, at, width) in index.search(text).items():
                     yield doc_id, item, min(1.0, score), at, width
 
         part = map_rows(columns, work, schema)
