@@ -245,6 +245,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.train_toxicity_model(docs, labels.limit(0)).trees == []
 
 
+def test_toxicity_keeps_the_share_of_toxic_rows_beyond_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "ROWS_PER_CLASS", 200)
+    rng = random.Random(17)
+    # The texts tell nothing about the made-up labels, so every score should be near the share of 0.1.
+    docs = _docs(spark, [(i, _prose(rng, 30)) for i in range(2500)])
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(2500)], "doc_id long, toxic int")
+    scores = [r.score for r in toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, labels)).collect()]
+    assert 0.05 <= np.mean(scores) <= 0.2
+    assert np.mean(np.array(scores) >= 0.5) <= 0.02
+
+
 def test_near_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CELL_PART", 20)
     rng = np.random.default_rng(8)

@@ -166,27 +166,27 @@ def _grow(bins: np.ndarray, edges: list[np.ndarray], gradient: np.ndarray, weigh
     return Tree(feature, limit, value)
 
 
-def boost(x: np.ndarray, y: np.ndarray) -> tuple[float, list[Tree]]:
-    """Fit boosted trees with logistic loss."""
+def boost(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, list[Tree]]:
+    """Fit boosted trees with logistic loss; each row counts by its weight."""
     edges = [np.unique(np.quantile(c, np.linspace(0, 1, _BINS)[1:-1])) for c in x.T]
     edges = [np.unique(np.concatenate([e, [0.0, 0.5, 1.5]]))[: _BINS - 1] for e in edges]
     bins = np.stack([np.searchsorted(e, c, "left") for e, c in zip(edges, x.T, strict=True)], 1)
-    share = (y.sum() + 0.5) / (len(y) + 1)
+    share = ((weight * y).sum() + 0.5) / (weight.sum() + 1)
     base = float(np.log(share / (1 - share)))
     score, trees = np.full(len(y), base), []
     for _ in range(_TREES):
         p = 1 / (1 + np.exp(-score))
-        trees.append(_grow(bins, edges, y - p, p * (1 - p)))
+        trees.append(_grow(bins, edges, weight * (y - p), weight * p * (1 - p)))
         score += _RATE * trees[-1].predict(x)
     return base, trees
 
 
-def isotonic(score: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def isotonic(score: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rising curve closest to the labels, by pooling neighbours that fall."""
     order = np.argsort(score, kind="stable")
-    blocks: list[list[float]] = []  # sum of labels, rows, sum of scores
-    for s, label in zip(score[order], y[order], strict=True):
-        blocks.append([float(label), 1.0, float(s)])
+    blocks: list[list[float]] = []  # weighted sum of labels, weight, weighted sum of scores
+    for s, label, w in zip(score[order], y[order], weight[order], strict=True):
+        blocks.append([float(w * label), float(w), float(w * s)])
         while len(blocks) > 1 and blocks[-2][0] / blocks[-2][1] >= blocks[-1][0] / blocks[-1][1]:
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last, strict=True)]
@@ -198,7 +198,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model to the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
     At most ``ROWS_PER_CLASS`` rows of each class take part, chosen by a hash of
-    doc_id. Each fold's features come from a lexicon learned without that fold.
+    doc_id. They are weighted by the number of rows that they stand for, so the
+    model learns the share of toxic texts in the whole table. Each fold's features come from a lexicon learned without that fold.
     Without rows of both classes, every text scores close to the known class.
     """
     marked = labels.where("doc_id is not null and toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
@@ -244,10 +245,13 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     aside = np.arange(len(y)) % 4 == 0
     if len(set(y[aside])) < 2 or len(set(y[~aside])) < 2:
         aside = np.zeros(len(y), bool)
-    base, trees = boost(x[~aside], y[~aside])
+    rows = {r.toxic: r["count"] for r in marked.groupBy("toxic").count().collect()}
+    weight = np.array([max(1.0, rows[c] / ROWS_PER_CLASS) for c in (0, 1)])[y.astype(int)]
+    weight /= weight.mean()  # the trees' limits on a node's weight are meant for the sample's size
+    base, trees = boost(x[~aside], y[~aside], weight[~aside])
     model = ToxicityModel(_lexicon_from({e: c.sum(0) for e, c in counts.items()}, total.sum(0)), base, trees)
     judged = aside if aside.any() else ~aside
-    model.curve = isotonic(model.raw(x[judged]), y[judged])
+    model.curve = isotonic(model.raw(x[judged]), y[judged], weight[judged])
     return model
 
 
