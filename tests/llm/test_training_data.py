@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    article_text, chats, contamination, language, near_copies, packing, repeats, secrets, toxicity, vectors,
+    article_text, chats, contamination, html_blocks, language, near_copies, packing, repeats, secrets, toxicity, vectors,
 )
 from tillroll.llm.components import connected_components
 from tillroll.llm.html_examples import labelled_page
@@ -190,6 +190,13 @@ def test_article_blocks_on_unseen_layouts():
     assert article_text.article_text(None, tagger) == article_text.article_text("<p>", tagger) == ""
 
 
+def test_formulas_stay_in_the_text():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow>"
+    formula += "<annotation encoding='tex'>x = {2}</annotation><annotation-xml><ci>x</ci></annotation-xml></semantics></math>"
+    (block,) = html_blocks.leaf_blocks(f"<p>So {formula} holds.</p>")
+    assert block.text == "So x=2 holds."
+
+
 def test_language_model_tells_alphabets_apart(spark):
     rng = random.Random(5)
     alphabets = {"aa": "abcdefg", "bb": "nopqrst", "cc": "éèçàùîô"}

@@ -14,7 +14,9 @@ BLOCK_TAGS = frozenset(
 )
 #: Elements whose content is never shown as text, or belongs to a control.
 SILENT_TAGS = frozenset(
-    "script style noscript template title svg math iframe object select textarea button canvas audio video map".split()
+    "script style noscript template title svg iframe object select textarea button canvas audio video map "
+    # A formula's source, which browsers don't show beside the formula.
+    "annotation annotation-xml".split()
 )
 #: An open element that a following element of the listed kinds closes.
 _CLOSES = {
@@ -28,7 +30,7 @@ _CLOSES = {
 }
 #: Comments, and silent elements with all they hold; a script or style without an end reaches to the page's end.
 _SILENT = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(%s)\b.*?</\2\s*>" % "|".join(sorted(SILENT_TAGS)),
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(%s)(?![\w-]).*?</\2\s*>" % "|".join(sorted(SILENT_TAGS)),
     re.DOTALL | re.IGNORECASE,
 )
 #: A tag: slash, name and attributes, whose quoted values may hold '>'. A stray quote ends at the first '>'.
