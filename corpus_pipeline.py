@@ -20,14 +20,23 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a text or without letters.
+    """Fill in missing languages and drop documents in none: those without a text or without letters.
 
     A low score alone is no reason to drop a document. Short, mixed and
-    upper-case texts score low too.
+    upper-case texts score low too. If no document has a language, none can be
+    learned, and all stay.
     """
     model = language.train_language_model(docs)
-    found = language.predict_languages(docs, model)
-    return _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN))
+    if model is None:
+        return docs
+    # Written, so that each row has the same number whenever it is read.
+    folder = new_workspace(spark, "numbered")
+    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    found = language.predict_languages(rows.select(F.col("row_number").alias("doc_id"), "text"), model)
+    known = found.where(F.col("lang_pred") != language.UNKNOWN).select(F.col("doc_id").alias("row_number"), "lang_pred")
+    filled = rows.join(known, "row_number").withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return filled.select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import (
     article_text, chats, contamination, html_blocks, language, near_copies, packing, repeats, secrets, toxicity, vectors,
 )
@@ -210,6 +211,21 @@ def test_language_model_tells_alphabets_apart(spark):
     assert language.train_language_model(docs.limit(0)) is None
 
 
+def test_language_stage_fills_missing_languages_row_by_row(spark):
+    rng = random.Random(18)
+    texts = {"aa": "abcdefghij", "bb": "klmnopqrst"}
+    rows = [(i, _prose(rng, 40, texts[lang]), lang) for i in range(150) for lang in texts]
+    rows += [(900 + i, _prose(rng, 40, texts[lang]), None) for i in range(10) for lang in texts]
+    rows += [(900, "", None), (901, None, "aa"), (None, _prose(rng, 40, texts["bb"]), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.identify_language(spark, docs, "")
+    assert got.columns == docs.columns
+    want = [(i, t, lang or ("aa" if set(t) & set("abcdefghij") else "bb")) for i, t, lang in rows if t]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, bare, "").count() == len(rows)
+
+
 def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
 
