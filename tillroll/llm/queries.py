@@ -18,6 +18,7 @@ from tillroll.llm import (
     secrets,
     toxicity,
     vectors,
+    whitening,
 )
 from tillroll.session import apply_recommended_conf, read_table
 
@@ -124,3 +125,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination.find_contamination(
         _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
     )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the leading components; a deviation that passes 64 bits is null."""
+    vectors_table = _table(spark, data_dir, "embeddings")
+    found = whitening.whiten(vectors_table, whitening.fit_whitening(vectors_table))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
