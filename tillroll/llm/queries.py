@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import (
     article_text,
     chats,
+    collocations,
     contamination,
     language,
     near_copies,
@@ -132,3 +133,8 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors_table = _table(spark, data_dir, "embeddings")
     found = whitening.whiten(vectors_table, whitening.fit_whitening(vectors_table))
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases that stand out most."""
+    return collocations.mine_collocations(_table(spark, data_dir, "documents"))

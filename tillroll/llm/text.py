@@ -38,19 +38,23 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of slices of ``data`` (bytes); equal slices have equal hashes wherever they lie."""
+    _Powers.reach(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _Powers.up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _Powers.down[starts])
+
+
 def words(text: str | None) -> np.ndarray:
     """Hashes of the text's lower-cased words (runs of letters, digits and underscores)."""
     data = np.frombuffer((text or "").lower().encode("utf-8", "replace"), np.uint8)
     if not len(data):
         return np.empty(0, np.uint64)
-    _Powers.reach(len(data) + 1)
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = _IS_WORD[data]
     edges = np.flatnonzero(np.diff(inside))
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _Powers.up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _Powers.down[starts])
+    return slice_hashes(data, edges[::2], edges[1::2])
 
 
 def shingles(word_hashes: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
