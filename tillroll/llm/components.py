@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import shared_dir
+from tillroll.session import new_workspace, shared_dir
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -43,3 +43,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     roots = stars.select(F.col("component").alias("node")).union(alone).distinct().join(stars, "node", "left_anti")
     return stars.union(roots.select("node", F.col("node").alias("component")))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's shared folder and read from there, so that its size is known to joins."""
+    folder = new_workspace(df.sparkSession, "stored")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

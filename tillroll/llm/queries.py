@@ -15,6 +15,7 @@ from tillroll.llm import (
     language,
     near_copies,
     packing,
+    quality_rules,
     repeats,
     secrets,
     toxicity,
@@ -138,3 +139,8 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's phrases that stand out most."""
     return collocations.mine_collocations(_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts of every document, and whether its quality lets it stay."""
+    return quality_rules.judge_quality(_table(spark, data_dir, "documents"))
