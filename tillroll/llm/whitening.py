@@ -58,10 +58,11 @@ def count_below(diagonal: np.ndarray, off: np.ndarray, limits: np.ndarray) -> np
     tiny = np.finfo(float).tiny / np.finfo(float).eps
     q = diagonal[0] - limits
     below = (q < 0).astype(int)
-    for d, e in zip(diagonal[1:], off, strict=True):
-        q = np.where(abs(q) < tiny, -tiny, q)
-        q = d - limits - e * (e / q)
-        below += q < 0
+    with np.errstate(over="ignore"):  # a huge term has the right sign, and that is all that counts
+        for d, e in zip(diagonal[1:], off, strict=True):
+            q = np.where(abs(q) < tiny, -tiny, q)
+            q = d - limits - e * (e / q)
+            below += q < 0
     return below
 
 
