@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import map_rows
 from tillroll.session import new_workspace, shared_dir
 
 
@@ -14,21 +17,60 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Nodes that a task joins up at a time.
+_LOCAL_NODES = 1_000_000
+
+
+def _local_links(links: DataFrame) -> DataFrame:
+    """Links (high, low) that connect the same nodes: in each partition, every node to the smallest it reaches there."""
+
+    def work(rows: Iterator[tuple]) -> Iterator[tuple]:
+        first: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            path = []
+            while (above := first.setdefault(node, node)) != node:
+                path.append(node)
+                node = above
+            first.update(dict.fromkeys(path, node))
+            return node
+
+        for high, low in rows:
+            a, b = root(high), root(low)
+            first[max(a, b)] = min(a, b)
+            if len(first) >= _LOCAL_NODES:
+                yield from ((node, root(node)) for node in list(first))
+                first.clear()
+        yield from ((node, root(node)) for node in list(first))
+
+    return map_rows(links, work, "high long, low long").where("high > low")
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether each node hangs on one other node only, and that one on none."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds"))
+    ends = ends.union(edges.select("low", F.lit(0), F.lit(1)))
+    roles = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return roles.where("hangs > 1 or (hangs = 1 and holds = 1)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) for every node of ``links`` (a, b).
 
     Links may repeat, point either way or join a node to itself. Links with a
-    null end are ignored. Each pass hangs every node's larger neighbours, then
-    its smaller ones, on the smallest one, until nothing changes; the number of
+    null end are ignored. Each task first joins up the links of its partition.
+    Each pass then hangs every node's larger neighbours, and after them
+    its smaller ones, on the smallest one, until only stars are left; the number of
     passes grows with the logarithm of the graph's diameter.
     """
-    ends = links.where("a is not null and b is not null").select(
-        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
+    ends = checkpointed(
+        links.where("a is not null and b is not null").select(
+            F.greatest("a", "b").cast("long").alias("high"), F.least("a", "b").cast("long").alias("low")
+        )
     )
     alone = ends.where("high = low").select(F.col("high").alias("node"))
-    edges = checkpointed(ends.where("high > low").distinct())
-    before = None
-    while True:
+    edges = checkpointed(_local_links(ends.where("high > low")).distinct())
+    while not _is_star_forest(edges):
         both = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).union(edges.select("low", "high"))
         least = both.groupBy("node").agg(F.min("other").alias("first"))
         least = least.select("node", F.least("node", "first").alias("first"))
@@ -36,10 +78,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         hubs = large.groupBy("high").agg(F.min("low").alias("hub"))
         moved = large.distinct().join(hubs, "high").where("low > hub").select(F.col("low").alias("high"), F.col("hub").alias("low"))
         edges = checkpointed(moved.union(hubs).distinct())
-        row = edges.agg(F.count("*"), F.sum(F.pmod(F.xxhash64("high", "low"), F.lit(1 << 30)))).first()
-        if tuple(row) == before:
-            break
-        before = tuple(row)
     stars = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     roots = stars.select(F.col("component").alias("node")).union(alone).distinct().join(stars, "node", "left_anti")
     return stars.union(roots.select("node", F.col("node").alias("component")))

@@ -9,14 +9,15 @@ read in lower case. Training runs in numpy by backpropagation through time on a
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import map_rows
+from tillroll.llm.batches import map_rows, small_batches
 
 #: Bound on the training sample: about so many excerpts of so many characters per language.
 EXCERPTS, EXCERPT_CHARS = 400, 400
@@ -172,40 +173,60 @@ def train_language_model(labelled: DataFrame) -> LanguageModel | None:
     return train([(r.text, r.lang) for r in sample.collect() if _LETTER.search(r.text)])
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, lang_pred and score.
-
-    The whole text is read. A text that is null or has no letter is ``und`` with
-    score 0, as is every text when there is no model. Null and repeated doc_ids
-    are predicted row by row, and other columns are ignored.
-    """
+def _read(rows: Iterable[tuple], model: LanguageModel | None) -> Iterator[tuple]:
+    """(key, language, score) for every (key, text), in any order; many texts are read together."""
 
     def settle(waiting: list[tuple]) -> Iterator[tuple]:
-        """Read the waiting documents' segments together."""
         data = np.concatenate([segments for _, segments in waiting])
         sums = np.concatenate([model.pooled(data[i : i + _BLOCK]) for i in range(0, len(data), _BLOCK)])
         starts = np.cumsum([0, *(len(s) for _, s in waiting[:-1])])
         totals = np.add.reduceat(sums, starts)
-        for (doc_id, _), total in zip(waiting, totals, strict=True):
+        for (key, _), total in zip(waiting, totals, strict=True):
             best = int(total.argmax())
-            yield doc_id, model.languages[best], min(1.0, float(total[best] / total.sum()))
-
-    def work(rows: Iterator[tuple]) -> Iterator[tuple]:
-        waiting, segments = [], 0
-        for doc_id, text in rows:
-            if model is None or text is None or not _LETTER.search(text):
-                yield doc_id, UNKNOWN, 0.0
-                continue
-            data = text.lower().encode("utf-8", "replace")
-            count = -(-len(data) // _SEGMENT)
-            padded = np.frombuffer(data.ljust(count * _SEGMENT, b"\0"), np.uint8)
-            waiting.append((doc_id, padded.reshape(count, _SEGMENT)))
-            segments += count
-            if segments >= _BLOCK:
-                yield from settle(waiting)
-                waiting, segments = [], 0
-        if waiting:
+            yield key, model.languages[best], min(1.0, float(total[best] / total.sum()))
+
+    waiting, segments = [], 0
+    for key, text in rows:
+        if model is None or text is None or not _LETTER.search(text):
+            yield key, UNKNOWN, 0.0
+            continue
+        data = text.lower().encode("utf-8", "replace")
+        count = -(-len(data) // _SEGMENT)
+        padded = np.frombuffer(data.ljust(count * _SEGMENT, b"\0"), np.uint8)
+        waiting.append((key, padded.reshape(count, _SEGMENT)))
+        segments += count
+        if segments >= _BLOCK:
             yield from settle(waiting)
+            waiting, segments = [], 0
+    if waiting:
+        yield from settle(waiting)
+
 
+def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text): doc_id, lang_pred and score.
+
+    The whole text is read. A text that is null or has no letter is ``und`` with
+    score 0, as is every text when there is no model. Null and repeated doc_ids
+    are predicted row by row, and other columns are ignored.
+    """
     columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return map_rows(columns, work, "doc_id long, lang_pred string, score double")
+    return map_rows(columns, lambda rows: _read(rows, model), "doc_id long, lang_pred string, score double")
+
+
+def fill_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without the texts in no language; where ``lang`` is null, the predicted one is filled in.
+
+    Rows are judged one by one in a single pass, and all columns stay.
+    """
+    small_batches(docs.sparkSession)
+
+    @F.pandas_udf("string")
+    def predicted(texts: pd.Series) -> pd.Series:
+        found = {place: lang for place, lang, _ in _read(enumerate(texts), model)}
+        return pd.Series([found[i] for i in range(len(texts))], dtype=object)
+
+    # Marked as not deterministic, so that Spark doesn't run the model twice for a row.
+    found = predicted.asNondeterministic()(F.col("text").cast("string"))
+    judged = docs.select(F.struct(*docs.columns).alias("row"), found.alias("found")).where(F.col("found") != UNKNOWN)
+    filled = judged.withColumn("lang", F.coalesce("row.lang", "found"))
+    return filled.select(*(F.col("lang") if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))

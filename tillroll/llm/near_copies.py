@@ -62,13 +62,17 @@ def order_sketches(labelled: np.ndarray) -> np.ndarray:
     return value.view(np.int64)
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Similarity of two texts, given as word hashes, by banded alignment of their shingles.
+def labelled_shingles(text: str | None) -> np.ndarray:
+    """The text's shingles in order, as 32-bit hashes that tell repeats apart."""
+    return label_occurrences(shingles(words(text))).astype(np.uint32)
+
+
+def aligned_similarity(x: np.ndarray, y: np.ndarray, least: float = SIMILARITY) -> float:
+    """Similarity of two texts, given as labelled shingles, by banded alignment.
 
     The band is as wide as an alignment of similarity ``least`` can need: the
     number of shingles that it leaves out.
     """
-    x, y = label_occurrences(shingles(a)), label_occurrences(shingles(b))
     if not len(x) or not len(y) or min(len(x), len(y)) < least * max(len(x), len(y)):
         return 0.0
     band = (1 - least) * (len(x) + len(y)) + 1
@@ -143,14 +147,14 @@ def _candidates(classes: DataFrame) -> DataFrame:
 
 
 def _encoded(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """doc_id and word hashes of the texts that take part in ``pairs``."""
+    """doc_id and labelled shingles of the texts that take part in ``pairs``."""
 
     def work(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
-            yield doc_id, words(text).astype(np.uint32).tobytes()
+            yield doc_id, labelled_shingles(text).tobytes()
 
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    return checkpointed(map_rows(docs.join(involved, "doc_id", "left_semi"), work, "doc_id long, words binary"))
+    return checkpointed(map_rows(docs.join(involved, "doc_id", "left_semi"), work, "doc_id long, shingles binary"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -158,12 +162,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
     def align(rows: Iterator[tuple]) -> Iterator[tuple]:
         for a, b, one, two in rows:
-            x, y = (np.frombuffer(w, np.uint32).astype(np.uint64) for w in (one, two))
-            if aligned_similarity(x, y, least) >= least:
+            if aligned_similarity(np.frombuffer(one, np.uint32), np.frombuffer(two, np.uint32), least) >= least:
                 yield a, b
 
-    one, two = (texts.select(F.col("doc_id").alias(k), F.col("words").alias(f"words_{k}")) for k in ("a", "b"))
-    both = pairs.join(one, "a").join(two, "b").select("a", "b", "words_a", "words_b")
+    one, two = (texts.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"in_{k}")) for k in ("a", "b"))
+    both = pairs.join(one, "a").join(two, "b").select("a", "b", "in_a", "in_b")
     return checkpointed(map_rows(both, align, "a long, b long"))
 
 
