@@ -29,14 +29,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     model = language.train_language_model(docs)
     if model is None:
         return docs
-    # Written, so that each row has the same number whenever it is read.
-    folder = new_workspace(spark, "numbered")
-    docs.withColumn("row_number", F.monotonically_increasing_id()).write.parquet(folder)
-    rows = spark.read.parquet(folder)
-    found = language.predict_languages(rows.select(F.col("row_number").alias("doc_id"), "text"), model)
-    known = found.where(F.col("lang_pred") != language.UNKNOWN).select(F.col("doc_id").alias("row_number"), "lang_pred")
-    filled = rows.join(known, "row_number").withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return filled.select(*docs.columns)
+    return language.fill_languages(docs, model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
