@@ -106,29 +106,63 @@ def test_backfill_rewrites_later_days(spark, workdir):
     assert bag(daily.all_valid(z)) == bag(out.valid())
 
 
-def test_stopped_backfill_is_redone_by_the_next_run(spark, workdir, monkeypatch):
+def _stop_at(monkeypatch, number):
+    """Let the write with this number put its files in place, then stop before they count."""
+    switch, left = Zones._switch, [number]
+
+    def stop(self, zone, versions):
+        left[0] -= 1
+        if left[0] < 0:
+            raise InterruptedError(zone)
+        switch(self, zone, versions)
+
+    monkeypatch.setattr(Zones, "_switch", stop)
+
+
+@pytest.mark.parametrize("number", range(3))
+def test_stopped_backfill_leaves_every_day_readable(spark, workdir, monkeypatch, number):
     land, opening = _land(spark), _open(spark)
     fixed = landing(spark, [("S3", "P2", 1, "V5", DAYS[1])])
-    out = replay.replay(land.where(F.col(schemas.DAY) != DAYS[1]).unionByName(fixed), opening)
-    write = Zones.write_days
-    for stopped_at in (daily.VALID, daily.HOLD):
-        z = Zones(spark, f"{workdir}/{stopped_at}")
-        daily.stage_landing(z, land)
-        daily.catch_up(z, opening)
-
-        def stop(self, df, zone, at=stopped_at):
-            if zone == at:
-                raise InterruptedError(zone)
-            write(self, df, zone)
-
-        monkeypatch.setattr(Zones, "write_days", stop)
-        with pytest.raises(InterruptedError):
-            daily.backfill(z, DAYS[1], fixed, opening)
-        monkeypatch.setattr(Zones, "write_days", write)
-        assert z.committed_days() == DAYS[:1]
-        assert daily.catch_up(z, opening) == DAYS[1:]
-        assert bag(daily.latest_hold(z, opening)) == bag(out.final_hold())
-        assert bag(daily.all_valid(z)) == bag(out.valid())
+    z = Zones(spark, workdir)
+    daily.stage_landing(z, land)
+    daily.catch_up(z, opening)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        _stop_at(patch, number)
+        daily.backfill(z, DAYS[1], fixed, opening)
+    corrected = land.where(F.col(schemas.DAY) != DAYS[1]).unionByName(fixed)
+    now = land if number == 0 else corrected
+    assert bag(z.read(daily.LANDING, schemas.LANDING_DDL)) == bag(now)
+    assert z.committed_days() == DAYS[:1]
+    assert daily.catch_up(z, opening) == DAYS[1:]
+    out = replay.replay(now, opening)
+    assert bag(daily.latest_hold(z, opening)) == bag(out.final_hold())
+    assert bag(daily.all_valid(z)) == bag(out.valid())
+
+
+@pytest.mark.parametrize("number", range(3))
+def test_stopped_day_is_redone_by_a_plain_run(spark, workdir, monkeypatch, number):
+    land, opening = _land(spark), _open(spark)
+    z = Zones(spark, workdir)
+    daily.stage_landing(z, land)
+    daily.run_days(z, opening, DAYS[:2])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        _stop_at(patch, number)
+        daily.run_day(z, DAYS[2], opening)
+    assert z.committed_days() == DAYS[:2]
+    assert daily.run_days(z, opening) == DAYS[2:]
+    out = replay.replay(land, opening)
+    assert bag(daily.latest_hold(z, opening)) == bag(out.final_hold())
+    assert bag(daily.all_valid(z)) == bag(out.valid())
+
+
+def test_a_day_can_be_replaced_by_what_is_read_from_it(spark, workdir):
+    z = Zones(spark, workdir)
+    z.write_days(_land(spark), "sales")
+    z.write_day(z.read_day("sales", DAYS[0], schemas.LANDING_DDL).where("Sale_ID = 'S1'"), "sales", DAYS[0])
+    assert z.read_day("sales", DAYS[0], schemas.LANDING_DDL).count() == 1
+    z.write_days(_land(spark).limit(0), "sales", DAYS[:2])
+    assert z.days("sales", schemas.LANDING_DDL) == DAYS[2:]
+    assert z.read("sales", schemas.LANDING_DDL).count() == 2
 
 
 def test_lost_snapshot_of_a_finished_day_is_an_error(spark, workdir):

@@ -99,17 +99,28 @@ def refine_day(
     day column is replaced) and ``prev_hold`` the previous snapshot (hold
     columns; extra columns are dropped). Both results carry ``Batch_Date``.
     """
-    day_col = F.lit(day).cast("date").alias(schemas.DAY)
     landing = landing_day.select(*schemas.LANDING_COLUMNS)
     held = prev_hold.select(*schemas.HOLD_COLUMNS)
     candidates = repair_from_hold(landing, held) if repair else landing
-    complete = quality.is_complete()
+    return split_day(candidates, held, day, by_valid=not repair, rules=rules)
+
 
+def split_day(
+    candidates: DataFrame,
+    prev_hold: DataFrame,
+    day: date,
+    by_valid: bool = False,
+    rules: Sequence[tuple[str, str]] = quality.DEFAULT_RULES,
+) -> tuple[DataFrame, DataFrame]:
+    """The valid zone and hold snapshot of ``day`` from its landing rows, repaired or as delivered.
+
+    A held sale leaves the hold when it lands again or, with ``by_valid``, only
+    when one of its rows is complete.
+    """
+    day_col = F.lit(day).cast("date").alias(schemas.DAY)
+    complete = quality.is_complete()
     valid = candidates.where(complete).select(*schemas.LANDING_COLUMNS, day_col)
-    rejects = quality.tag_hold_reason(candidates.where(~complete), rules)
-    if repair:
-        carried = still_on_hold(held, landing)
-    else:
-        carried = still_on_hold(held, valid)
+    rejects = quality.tag_hold_reason(candidates.where(~complete).select(*schemas.LANDING_COLUMNS), rules)
+    carried = still_on_hold(prev_hold.select(*schemas.HOLD_COLUMNS), valid if by_valid else candidates)
     hold = union_hold(rejects, carried).select(*schemas.HOLD_COLUMNS, day_col)
     return valid, hold

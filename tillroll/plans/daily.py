@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import enrich, hold, replay
-from tillroll.sources.zones import COMMITS as COMMIT_ZONE
 from tillroll.sources.zones import Zones, as_date
 
 LANDING = "landing"
 VALID = "valid"
 HOLD = "hold"
+REPAIRED = "repaired"
 PRICED = "priced"
 USD_ENRICHED = "usd_enriched"
 
@@ -57,12 +57,8 @@ def stage_landing(zones: Zones, landing: DataFrame) -> None:
     Rows are rebalanced by day before the write, so each day lands in a few
     files, and adaptive execution splits a large day over several tasks.
     """
-    (landing.select(*schemas.LANDING_COLUMNS, schemas.DAY)
-     .hint("rebalance", schemas.DAY)
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(schemas.DAY)
-     .parquet(zones.path(LANDING)))
+    rows = landing.select(*schemas.LANDING_COLUMNS, schemas.DAY)
+    zones.write_days(rows.hint("rebalance", schemas.DAY), LANDING)
 
 
 def opening_as_hold(opening: DataFrame) -> DataFrame:
@@ -97,7 +93,10 @@ def refine(zones: Zones, day, opening: DataFrame, repair: bool = True,
         zones.reopen(d)
     landing = zones.read_day(LANDING, d, schemas.LANDING_DDL)
     prev = previous_hold(zones, d, opening, finished)
-    valid, held = hold.refine_day(landing, prev, d, repair=repair)
+    if repair:  # written once, as both the valid zone and the hold are taken from it
+        zones.write_day(hold.repair_from_hold(landing, prev), REPAIRED, d)
+        landing = zones.read_day(REPAIRED, d, schemas.LANDING_DDL)
+    valid, held = hold.split_day(landing, prev, d, by_valid=not repair)
     zones.write_day(valid, VALID, d)
     zones.write_day(held, HOLD, d)
     zones.commit(d)
@@ -200,18 +199,13 @@ def catch_up(zones: Zones, opening: DataFrame, days: Iterable | None = None,
         start = zones.read_day(HOLD, finished[-1], schemas.HOLD_DDL, required=True)
     if not todo:
         return []
-    spark = zones.spark
     landing = zones.read(landing_zone, schemas.LANDING_DDL).where(
         F.col(schemas.DAY).isin(todo))
     state = start.select(*schemas.HOLD_COLUMNS, F.col(schemas.DAY).alias("Snapshot_Date"))
     outcome = replay.replay(landing, state).materialize()
-    zones.replace_days(outcome.valid(), VALID, todo, schemas.LANDING_DDL)
-    zones.replace_days(snapshots_for_days(outcome.history(), todo), HOLD, todo, schemas.HOLD_DDL)
-    commits = spark.createDataFrame(
-        [(None, d) for d in todo], "Hold_Rows bigint, Batch_Date date"
-    ).withColumn("Committed_At", F.current_timestamp()).select(
-        "Hold_Rows", "Committed_At", schemas.DAY)
-    zones.write_days(commits, COMMIT_ZONE)
+    zones.write_days(outcome.valid(), VALID, todo)
+    zones.write_days(snapshots_for_days(outcome.history(), todo), HOLD, todo)
+    zones.commit(*todo)
     return todo
 
 
@@ -254,10 +248,9 @@ def enrich_days(zones: Zones, dims: Dimensions, days: list[date]) -> None:
     if not days:
         return
     valid = zones.read(VALID, schemas.LANDING_DDL).where(F.col(schemas.DAY).isin(days))
-    zones.replace_days(enrich.join_products(valid, dims.products), PRICED, days, PRICED_DDL)
+    zones.write_days(enrich.join_products(valid, dims.products), PRICED, days)
     priced = zones.read(PRICED, PRICED_DDL).where(F.col(schemas.DAY).isin(days))
-    zones.replace_days(enrich.enrich_vendor_usd(priced, dims.vendors, dims.rates),
-                       USD_ENRICHED, days, USD_DDL)
+    zones.write_days(enrich.enrich_vendor_usd(priced, dims.vendors, dims.rates), USD_ENRICHED, days)
 
 
 def all_valid(zones: Zones) -> DataFrame:

@@ -2,21 +2,29 @@
 
 Layout under a root folder::
 
-    <root>/<zone>/Batch_Date=<yyyy-MM-dd>/part-*.parquet
-    <root>/_commits/Batch_Date=<yyyy-MM-dd>/part-*.parquet   (one row per finished day)
-
-Days are ISO dates inside the folder names so they sort and prune as dates.
-Writing a day replaces exactly that day's folder, so reruns are idempotent
-and an empty result empties the day. The commit log records, after a day's
-hold snapshot is written, that the day is complete; a resumed run and the
-search for the latest snapshot rely on it rather than on ``max(Batch_Date)``
-of the rows, since an empty snapshot has no rows.
+    <root>/<zone>/Version=<id>/Batch_Date=<yyyy-MM-dd>/part-*.parquet
+    <root>/_manifest/<zone>/part-*.parquet    (which version holds each day)
+    <root>/_commits/part-*.parquet            (one row per finished day)
+
+Every write goes to a new version. Only when all of its files are there does one
+small file in the manifest switch its days over. So a write that stops leaves the
+old days readable, and a job may replace the day that it reads. Files of earlier
+versions are kept. Streams may also append to a zone of their own, which has day
+folders but neither versions nor manifest.
+
+The commit log records, after a day's hold snapshot is written, that the day is
+complete; a resumed run and the search for the latest snapshot rely on it rather
+than on ``max(Batch_Date)`` of the rows, since an empty snapshot has no rows.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+import re
+import time
+import uuid
+from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +32,12 @@ from tillroll import schemas
 
 COMMITS = "_commits"
 REOPENED = "_reopened"
+LOG_DDL = "Batch_Date date, Noted_At long"
+MANIFEST = "_manifest"
+MANIFEST_DDL = "Batch_Date date, Version string, Switched_At long"
+VERSION = "Version"
+
+_DAY_FOLDER = re.compile(f"/{schemas.DAY}=([0-9-]+)/")
 
 
 def as_date(day) -> date:
@@ -42,72 +56,83 @@ class Zones:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, zone: str, day=None) -> str:
-        base = f"{self.root}/{zone}"
-        return base if day is None else f"{base}/{schemas.DAY}={as_date(day).isoformat()}"
+    def path(self, zone: str) -> str:
+        return f"{self.root}/{zone}"
 
     def write_day(self, df: DataFrame, zone: str, day) -> None:
         """Replace one day of ``zone`` with ``df`` (its day column is implied)."""
         out = df.drop(schemas.DAY) if schemas.DAY in df.columns else df
-        out.write.mode("overwrite").parquet(self.path(zone, day))
+        version = uuid.uuid4().hex
+        out.write.parquet(f"{self.path(zone)}/{VERSION}={version}/{schemas.DAY}={as_date(day).isoformat()}")
+        self._switch(zone, {as_date(day): version})
 
-    def write_days(self, df: DataFrame, zone: str) -> None:
-        """Replace every day present in ``df`` (dynamic partition overwrite), in one job.
+    def write_days(self, df: DataFrame, zone: str, days=()) -> None:
+        """Replace every day present in ``df``, and each of ``days``, in one job.
 
-        Days absent from ``df`` are left untouched.
-        """
-        (df.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(schemas.DAY)
-         .parquet(self.path(zone)))
-
-    def replace_days(self, df: DataFrame, zone: str, days, ddl: str) -> None:
-        """Make ``df`` the whole content of each of ``days`` in ``zone``.
-
-        Dynamic overwrite only replaces days that have rows, so a listed day
-        that already holds rows is emptied first (this happens only when
-        days are redone), and a listed day left without rows gets an empty
-        folder, so that every listed day reads back exactly as ``df``.
+        A listed day without rows becomes empty. Other days are left untouched.
         """
-        wanted = sorted(as_date(d) for d in days)
-        empty = self.spark.createDataFrame([], schemas.struct(ddl))
-        for d in sorted(set(self.days(zone, ddl)) & set(wanted)):
-            self.write_day(empty, zone, d)
-        self.write_days(df, zone)
-        present = set(self.days(zone, ddl))
-        for d in wanted:
-            if d not in present:
-                self.write_day(empty, zone, d)
+        version = uuid.uuid4().hex
+        folder = f"{self.path(zone)}/{VERSION}={version}"
+        df.write.partitionBy(schemas.DAY).parquet(folder)
+        files = self.spark.read.schema(df.schema).parquet(folder).inputFiles()
+        present = {date.fromisoformat(d) for f in files for d in _DAY_FOLDER.findall(f)}
+        self._switch(zone, dict.fromkeys(map(as_date, days)) | dict.fromkeys(present, version))
+
+    def _switch(self, zone: str, versions: dict[date, str | None]) -> None:
+        """Make each day's new version the current one, all at once; None stands for an empty day."""
+        now = time.time_ns()
+        rows = self.spark.createDataFrame([(d, v, now) for d, v in versions.items()], MANIFEST_DDL)
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/{MANIFEST}/{zone}")
+
+    def _log(self, path: str, ddl: str) -> list[tuple] | None:
+        """All rows of a small log, None if it has never been written."""
+        try:
+            return [tuple(r) for r in self.spark.read.schema(ddl).parquet(f"{self.root}/{path}").collect()]
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def versions(self, zone: str) -> dict[date, str | None] | None:
+        """The current version of every day of ``zone``; None for a zone without versions."""
+        log = self._log(f"{MANIFEST}/{zone}", MANIFEST_DDL)
+        return None if log is None else {d: v for d, v, _ in sorted(log, key=lambda r: r[2])}
+
+    def _open(self, zone: str, folders: list[str], ddl: str) -> DataFrame:
+        schema = schemas.struct(schemas.with_day(ddl))
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        found = self.spark.read.schema(schema).option("basePath", self.path(zone)).parquet(*folders)
+        return found.select(*schema.names)
 
     def read(self, zone: str, ddl: str) -> DataFrame:
         """All days of ``zone`` with the zone's schema and ``Batch_Date`` last."""
+        current = self.versions(zone)
+        if current is not None:
+            return self._open(zone, [self._folder(zone, d, v) for d, v in sorted(current.items()) if v], ddl)
         schema = schemas.struct(schemas.with_day(ddl))
         try:
             return self.spark.read.schema(schema).parquet(self.path(zone))
-        except Exception as exc:  # the zone has never been written
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        except AnalysisException as exc:  # the zone has never been written
+            if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def _folder(self, zone: str, day: date, version: str) -> str:
+        return f"{self.path(zone)}/{VERSION}={version}/{schemas.DAY}={day.isoformat()}"
+
     def read_day(self, zone: str, day, ddl: str, required: bool = False) -> DataFrame:
         """One day of ``zone``, reading only that day's folder.
 
-        The folder is opened directly (with the zone as base path, so the day
-        column is still derived from the folder name); no other day's folder
-        is listed or read. A day never written reads as empty, unless it is
-        ``required``: a lost folder must not pass for an empty one.
+        A day never written reads as empty, unless it is ``required``: a lost
+        day must not pass for an empty one.
         """
-        schema = schemas.struct(schemas.with_day(ddl))
-        try:
-            return (self.spark.read.schema(schema)
-                    .option("basePath", self.path(zone))
-                    .parquet(self.path(zone, day)))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        d, current = as_date(day), self.versions(zone)
+        if current is None or d not in current:
             if required:
-                raise FileNotFoundError(f"finished day without a folder: {self.path(zone, day)}") from exc
-            return self.spark.createDataFrame([], schema)
+                raise FileNotFoundError(f"finished day without data: {self.path(zone)}, {d.isoformat()}")
+            return self.read(zone, ddl).where(F.col(schemas.DAY) == F.lit(d))
+        return self._open(zone, [self._folder(zone, d, v) for v in [current[d]] if v], ddl)
 
     def scan_day(self, zone: str, day, ddl: str) -> DataFrame:
         """One day of ``zone`` as a partition filter over the whole zone.
@@ -118,12 +143,9 @@ class Zones:
         """
         return self.read(zone, ddl).where(F.col(schemas.DAY) == F.lit(as_date(day)))
 
-    def commit(self, day, hold_rows: int | None = None) -> None:
-        """Record that ``day`` finished (its hold snapshot is complete)."""
-        row = self.spark.createDataFrame(
-            [(hold_rows, datetime.now(timezone.utc))], "Hold_Rows bigint, Committed_At timestamp"
-        )
-        row.coalesce(1).write.mode("overwrite").parquet(self.path(COMMITS, day))
+    def commit(self, *days) -> None:
+        """Record that ``days`` are finished (their hold snapshots are complete), all at once."""
+        self._note(COMMITS, days)
 
     def reopen(self, day) -> None:
         """Withdraw the commits of ``day`` and every later day, in one write.
@@ -131,32 +153,21 @@ class Zones:
         Must come before any of these days is replaced: if the redo stops half
         way, the next run then starts from the snapshot before ``day``.
         """
-        row = self.spark.createDataFrame(
-            [(as_date(day), datetime.now(timezone.utc))], "From_Day date, Reopened_At timestamp")
-        row.coalesce(1).write.mode("append").parquet(self.path(REOPENED))
+        self._note(REOPENED, [day])
 
-    def committed_days(self) -> list[date]:
-        """Finished days in ascending order (one small row per day).
+    def _note(self, log: str, days) -> None:
+        rows = self.spark.createDataFrame([(as_date(d), time.time_ns()) for d in days], LOG_DDL)
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/{log}")
 
-        A commit counts if its day wasn't reopened after it.
-        """
-        log = self.read(COMMITS, "Hold_Rows bigint, Committed_At timestamp")
-        commits = log.groupBy(schemas.DAY).agg(F.max("Committed_At")).collect()
-        reopened = self._reopened()
-        return sorted(day for day, at in commits
-                      if not any(start <= day and at <= when for start, when in reopened))
-
-    def _reopened(self) -> list[tuple]:
-        try:
-            rows = self.spark.read.schema("From_Day date, Reopened_At timestamp").parquet(
-                self.path(REOPENED))
-        except Exception as exc:  # nothing was ever reopened
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            return []
-        return [tuple(r) for r in rows.groupBy("From_Day").agg(F.max("Reopened_At")).collect()]
+    def committed_days(self) -> list[date]:
+        """Finished days in ascending order; a commit counts if its day wasn't reopened after it."""
+        latest = dict(sorted(self._log(COMMITS, LOG_DDL) or [], key=lambda r: r[1]))
+        reopened = self._log(REOPENED, LOG_DDL) or []
+        return sorted(d for d, at in latest.items() if not any(start <= d and at <= when for start, when in reopened))
 
     def days(self, zone: str, ddl: str) -> list[date]:
-        """Days present in a zone's rows, ascending (bounded by the calendar)."""
-        df = self.read(zone, ddl)
-        return sorted(r[0] for r in df.select(schemas.DAY).distinct().collect())
+        """Days of a zone that hold data, ascending (bounded by the calendar)."""
+        current = self.versions(zone)
+        if current is not None:
+            return sorted(d for d, version in current.items() if version)
+        return sorted(r[0] for r in self.read(zone, ddl).select(schemas.DAY).distinct().collect())
