@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import enrich, hold, replay
+from tillroll.sources.jdbc import PublishedTable
 from tillroll.sources.zones import Zones, as_date
 
 LANDING = "landing"
@@ -227,6 +228,16 @@ def zone_report(zones: Zones) -> DataFrame:
     return enrich.project_report(zones.read(USD_ENRICHED, USD_DDL))
 
 
+def publish_pending(zones: Zones, table: PublishedTable, again: Iterable = ()) -> list[date]:
+    """Publish every finished day that ``table`` doesn't have yet, and the days in ``again``.
+
+    What is left to do is found from the zones and the table alone. Returns the days published.
+    """
+    todo = sorted((set(zones.committed_days()) - set(table.published_days())) | {as_date(d) for d in again})
+    table.replace_days(zone_report(zones).where(F.col(schemas.DAY).isin(todo)), todo)
+    return todo
+
+
 def latest_hold(zones: Zones, opening: DataFrame) -> DataFrame:
     """The snapshot after the last finished day (the opening hold before any)."""
     done = zones.committed_days()

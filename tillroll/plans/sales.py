@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions import amounts
 from tillroll.operators import enrich, hold, quality
-from tillroll.plans import daily
+from tillroll.plans import daily, feeds
 from tillroll.plans.tables import Inputs, inputs
 from tillroll.session import new_workspace
 from tillroll.sources import delimited
@@ -114,8 +114,7 @@ def enrich_vendor_usd_day(spark: SparkSession, data_dir: str, day=FIRST_DAY) ->
 def daily_report_day(spark: SparkSession, data_dir: str, day=FIRST_DAY, publish=None) -> DataFrame:
     """The ten-column US-dollar sales report of one batch day, after all stages ran.
 
-    ``publish``, when given, is called with the report, for example
-    :func:`tillroll.sources.jdbc.publisher` to append it to a database table.
+    ``publish``, when given, is called with the report, for example to append it to a database table.
     """
     _, zones = run_through(spark, data_dir, day, report=True, publish=publish)
     return enrich.project_report(zones.read_day(daily.USD_ENRICHED, day, daily.USD_DDL))
@@ -155,13 +154,31 @@ def report_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     (valid, hold snapshots, priced, usd_enriched), one job per zone.
     """
     inp = inputs(spark, data_dir)
-    zones = Zones(spark, new_workspace(spark, "report"))
-    daily.stage_landing(zones, inp.landing)
+    return _report_of(inp, inp.landing)
+
+
+def _report_of(inp: Inputs, landing: DataFrame) -> DataFrame:
+    zones = Zones(inp.spark, new_workspace(inp.spark, "report"))
+    daily.stage_landing(zones, landing)
     daily.catch_up(zones, inp.opening)
     daily.enrich_all_days(zones, inp.dims())
     return daily.zone_report(zones)
 
 
+def report_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of every batch day over both sales feeds: typed rows and raw landing lines.
+
+    A sale found in both feeds is one sale, so either feed can complete what the
+    other left on hold. Lines with the wrong number of fields, or from a folder
+    that names no day, are set aside beside the typed ones.
+    """
+    inp = inputs(spark, data_dir)
+    read = Zones(spark, new_workspace(spark, "lines"))
+    feeds.ingest_lines(read, inp.lines)
+    lines = read.read(feeds.LANDING, schemas.LANDING_DDL)
+    return _report_of(inp, inp.landing.select(*lines.columns).unionByName(lines))
+
+
 # --- operators over all landing rows ----------------------------------------
 
 def project_sale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
