@@ -21,7 +21,7 @@ from tillroll.llm.batches import map_rows
 from tillroll.llm.html_blocks import BLOCK_TAGS, Block, leaf_blocks
 from tillroll.llm.html_examples import labelled_page
 
-TRAINING_PAGES = 600
+TRAINING_PAGES = 1000
 
 #: Class and id words that say what a part of a page is.
 PART_NAMES = (

@@ -28,9 +28,12 @@ _CLOSES = {
     "td": frozenset(["td", "th", "tr"]),
     "th": frozenset(["td", "th", "tr"]),
 }
+#: Elements that lie deeper are read as neighbours of each other, as browsers do.
+DEEPEST = 512
 #: Comments, and silent elements with all they hold; a script or style without an end reaches to the page's end.
+#: An svg may close itself.
 _SILENT = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(%s)(?![\w-]).*?</\2\s*>" % "|".join(sorted(SILENT_TAGS)),
+    r"<!--.*?(?:-->|\Z)|<svg(?![\w-])[^<>]*/>|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(%s)(?![\w-]).*?</\2\s*>" % "|".join(sorted(SILENT_TAGS)),
     re.DOTALL | re.IGNORECASE,
 )
 #: A tag: slash, name and attributes, whose quoted values may hold '>'. A stray quote ends at the first '>'.
@@ -56,6 +59,7 @@ class Block:
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
+        #: Open elements, each with the class and id words of itself and of all around it.
         self.open: list[tuple[str, frozenset[str]]] = []
         self.links = 0
         self.text: list[str] = []
@@ -64,7 +68,7 @@ class _Reader:
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            names = frozenset().union(*(n for _, n in self.open))
+            names = self.open[-1][1] if self.open else _NONE
             self.blocks.append(Block(text, tuple(t for t, _ in self.open), names, min(self.linked, len(text))))
         self.text, self.linked = [], 0
 
@@ -81,7 +85,10 @@ class _Reader:
             self.open.pop()
         if tag != "hr":
             said = " ".join(filter(None, (v for m in _ATTRIBUTE.findall(attributes) for v in m))) if attributes else ""
-            self.open.append((tag, frozenset(_NAME.findall(_HUMP.sub(r"\1 \2", said).lower())) if said else _NONE))
+            if len(self.open) == DEEPEST:
+                self.open.pop()
+            around = self.open[-1][1] if self.open else _NONE
+            self.open.append((tag, around.union(_NAME.findall(_HUMP.sub(r"\1 \2", said).lower())) if said else around))
 
     def end(self, tag: str) -> None:
         if tag == "a":

@@ -48,7 +48,7 @@ class _Maker:
         rng = self.rng
         tags, names = _CHROME[kind]
         tag = rng.choice(tags)
-        given = self.attributes(names)
+        given = self.attributes(names) if tag in ("div", "section", "ul", "ol") or rng.random() < 0.6 else ""
         if not given and tag in ("div", "section", "ul", "ol"):
             given = f' class="{rng.choice(names.split())}"'
         if kind in ("menu", "share", "side", "header", "footer") and rng.random() < 0.6:
@@ -73,11 +73,15 @@ class _Maker:
 
     def article(self) -> str:
         rng = self.rng
+        # Some sites write paragraphs as plain div elements, all of them or here and there.
+        other = rng.choice([0, 0, 0, 0.2, 1])
+        plain = lambda: "div" if rng.random() < other else "p"
         parts = [f"<h1>{self.keep(self.words(2, 12, rng.random() < 0.3))}</h1>"] if rng.random() < 0.9 else []
         for _ in range(rng.randint(1, 14)):
             roll = rng.random()
             if roll < 0.72:
-                parts.append(f"<p>{self.keep(self.words(1, rng.choice([4, 30, 120]), rng.random() < 0.9))}</p>")
+                tag = plain()
+                parts.append(f"<{tag}>{self.keep(self.words(1, rng.choice([4, 30, 120]), rng.random() < 0.9))}</{tag}>")
             elif roll < 0.8:
                 parts.append(f"<h2>{self.keep(self.words(1, 8, False))}</h2>")
             elif roll < 0.86:
@@ -92,6 +96,9 @@ class _Maker:
                 parts.append(f'<p><a href="#">{self.keep(self.words(1, 6, False))}</a> {self.words(2, 20, True)}</p>')
             else:
                 parts.append(self.chrome(rng.choice(["advert", "share", "form", "side", "notice"])))
+        if rng.random() < 0.2:  # a page whose article has no element of its own, or one that says nothing
+            box = rng.choice(["", "div", "section"])
+            return f"<{box}>{''.join(parts)}</{box}>" if box else "".join(parts)
         tag = rng.choice(["article", "main", "div", "div", "section"])
         names = self.attributes(_ARTICLE) or (f' class="{rng.choice(_ARTICLE.split())}"' if tag == "div" else "")
         return f"<{tag}{names}>{''.join(parts)}</{tag}>"
@@ -107,7 +114,9 @@ def labelled_page(seed: int) -> tuple[str, set[str]]:
     after = some(["side", "advert", "form", "footer", "share", "notice", "menu"], 5)
     rng.shuffle(before)
     middle = "".join(body)
-    if rng.random() < 0.5:
+    if rng.random() < 0.1:
+        middle = f"<div>{middle}</div>"
+    elif rng.random() < 0.5:
         middle = f'<div class="{rng.choice(["wrapper", "container", "row", "layout", "page"])}">{middle}</div>'
     page = "".join(before) + middle + "".join(after)
     return f"<html><head><title>t</title></head><body>{page}</body></html>", make.kept

@@ -16,6 +16,7 @@ import json
 from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 from pyspark import TaskContext
@@ -50,8 +51,18 @@ def load_encoder(path: str) -> Callable[[str], list[int]]:
 
     A byte-level vocabulary whose ids follow its merge order is run by
     ``tiktoken``, which gives the same ids several times faster. Any other file
-    is run by ``tokenizers`` itself.
+    is run by ``tokenizers`` itself, and so are texts that ``tiktoken`` refuses,
+    such as those with very long white space.
     """
+    from tokenizers import Tokenizer
+
+    @cache
+    def tokenizer() -> Tokenizer:
+        return Tokenizer.from_file(path)
+
+    def encode(text: str) -> list[int]:
+        return tokenizer().encode(text, add_special_tokens=False).ids
+
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
     model, before = spec["model"], spec.get("pre_tokenizer") or {}
@@ -69,15 +80,19 @@ def load_encoder(path: str) -> Callable[[str], list[int]]:
         and all(vocab.get(c, ordered[0]) < ordered[0] for c in symbols)
     )
     if not plain:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        return encode
     import tiktoken
 
     ranks = {bytes(symbols[c] for c in t): i for t, i in vocab.items() if t not in added}
     encoding = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
-    return lambda text: encoding.encode(text, allowed_special="all")
+
+    def fast(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:
+            return encode(text)
+
+    return fast
 
 
 class _Pool:
