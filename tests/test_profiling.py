@@ -7,6 +7,7 @@ import datetime as dt
 from helpers import bag
 
 from tillroll.operators import profiling
+from tillroll.sources import delimited
 
 
 def _tickets(spark):
@@ -48,3 +49,12 @@ def test_preview_and_coalesce(spark):
 def test_profile_table_total_on_every_row(spark):
     out = profiling.profile_table(_tickets(spark), "Issue_Date", "Tickets").collect()
     assert {r["Total_Rows"] for r in out} == {6}
+
+
+def test_inferred_types_are_the_first_that_hold_all_values(spark, workdir):
+    rows = [("1", "3000000000", "12345678901234567890", "1.5", "2026-01-01", None), ("2", "4", "5", "2", "x", None)]
+    spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string").write.option(
+        "header", True).csv(workdir + "/t")
+    found = delimited.scan_inferred(spark, workdir + "/t")
+    assert [t for _, t in found.dtypes] == ["int", "bigint", "double", "double", "string", "string"]
+    assert found.agg({"c": "max"}).first()[0] == 12345678901234567890.0

@@ -78,10 +78,12 @@ def parse_us_date(text: Column) -> Column:
 def profile_table(df: DataFrame, key: str, name: str = "count") -> DataFrame:
     """Rows per ``key`` value with the table's total on every row.
 
-    The total is a scalar subquery, so no task has to hold all values.
+    The total is a scalar subquery that adds up the counts, so the table is read
+    once and no task has to hold all values.
     """
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return count_by(df, key, name).select(key, name, total.alias("Total_Rows"))
+    counts = count_by(df, key, name)
+    total = counts.agg(F.coalesce(F.sum(name), F.lit(0).cast("long"))).scalar()
+    return counts.select(key, name, total.alias("Total_Rows"))
 
 
 def schema_rows(spark: SparkSession, df: DataFrame) -> DataFrame:
