@@ -2,11 +2,9 @@
 
 All three joins are inner equi-joins on exact key text: unknown (or lower
 case, or padded) keys drop the sale, and a key listed twice in a dimension
-gives two rows. No join hint is given for products and vendors, which grow
-with the business: Spark broadcasts them only while their measured size is
-under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles, with
-adaptive execution splitting the hot vendor's partition. The rate table has
-one row per currency, so it is always broadcast.
+gives two rows. No join hint is given: Spark broadcasts a dimension only while
+its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and
+otherwise shuffles, with adaptive execution splitting the hot vendor's partition.
 """
 
 from __future__ import annotations
