@@ -7,7 +7,7 @@ hot vendor and hot products that dominate joins and shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -132,3 +132,45 @@ def heavy_hitters(df: DataFrame, column: str, share: float, name: str,
 def approx_landing_count_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot product keys (over 0.1% of landing rows) with approximate row counts."""
     return heavy_hitters(inputs(spark, data_dir).landing, "Product_ID", 0.001, "Rows")
+
+
+#: Columns that the daily run depends on.
+DRIFT_COLUMNS = ["Product_ID", "Quantity_Sold", "Vendor_ID", "Sale_Currency"]
+
+
+def landing_drift(landing: DataFrame, days: int = 7) -> DataFrame:
+    """How far each day's rows depart from the ``days`` batch days before it, per column.
+
+    ``Distance`` is the share of rows that would need another value to give the
+    past's mix: 0 for the same mix, 1 for nothing in common. Rows are counted per day
+    and value first. Only these counts are then repeated for the days that look back on them.
+    """
+    day, by_day = F.col(schemas.DAY), Window.orderBy(schemas.DAY)
+    past = by_day.rowsBetween(-days, -1)
+    # One row per batch day.
+    calendar = landing.groupBy(schemas.DAY).agg(F.count(F.lit(1)).alias("Landed")).select(
+        schemas.DAY, "Landed", F.sum("Landed").over(past).alias("Past"), F.count(F.lit(1)).over(past).alias("Past_Days"),
+        F.collect_list(schemas.DAY).over(by_day.rowsBetween(0, days)).alias("Seen_From"))
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("Column_Name"), F.col(c).cast("string").alias("Value"))
+                                for c in DRIFT_COLUMNS]))
+    counts = landing.select(day, cells.alias("c")).groupBy(schemas.DAY, "c.Column_Name", "c.Value").agg(
+        F.count(F.lit(1)).alias("n"))
+    seen = counts.join(calendar.select(schemas.DAY, "Seen_From"), schemas.DAY).select(
+        F.explode("Seen_From").alias("At"), "Column_Name", "Value", day, "n")
+    today = day == F.col("At")
+    mix = seen.groupBy("At", "Column_Name", "Value").agg(
+        F.sum(F.when(today, F.col("n")).otherwise(0)).alias("Now"),
+        F.sum(F.when(today, 0).otherwise(F.col("n"))).alias("Before"))
+    mix = mix.join(calendar.drop("Seen_From").withColumnRenamed(schemas.DAY, "At"), "At")
+    now, before = F.col("Now") / F.col("Landed"), F.col("Before") / F.col("Past")
+    missing = F.col("Value").isNull()
+    return mix.groupBy(F.col("At").alias(schemas.DAY), "Column_Name").agg(
+        F.max("Landed").alias("Landed"), F.max(F.when(F.col("Past_Days") > 0, F.col("Past") / F.col("Past_Days"))).alias("Usual_Landed"),
+        F.sum(F.when(missing, now).otherwise(0.0)).alias("Missing_Share"),
+        F.sum(F.when(F.col("Past").isNotNull(), F.when(missing, before).otherwise(0.0))).alias("Usual_Missing_Share"),
+        (F.sum(F.abs(now - before)) / 2).alias("Distance"))
+
+
+def landing_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landing day beside the seven before it: volume, missing values and mix of values."""
+    return landing_drift(inputs(spark, data_dir).landing)

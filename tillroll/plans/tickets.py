@@ -115,3 +115,52 @@ def sampled_issue_date_counts(spark: SparkSession, data_dir: str,
         "Issue_Date", "Sampled", (F.col("Sampled") * scale).cast("long").alias("Estimate"))
 
 
+def typed_tickets(tickets: DataFrame) -> DataFrame:
+    """Tickets with ``Issue_Date`` as a date and ``Violation_Time`` as ``Violation_Minute``, NULL if unreadable.
+
+    Times look like ``0915A`` or ``0230P``; minutes count from midnight.
+    """
+    time = F.when(F.col("Violation_Time").rlike(r"\A(0[1-9]|1[0-2])[0-5][0-9][AP]\z"), F.col("Violation_Time"))
+    hour = F.substring(time, 1, 2).cast("int") % 12 + F.when(F.substring(time, 5, 1) == "P", 12).otherwise(0)
+    minute = hour * 60 + F.substring(time, 3, 2).cast("int")
+    return tickets.withColumn("Issue_Date", profiling.parse_us_date(F.col("Issue_Date"))).withColumn(
+        "Violation_Time", minute).withColumnRenamed("Violation_Time", "Violation_Minute")
+
+
+def one_row_per_ticket(typed: DataFrame) -> DataFrame:
+    """One row per ``Summons_Number`` with the values that its rows agree on.
+
+    NULLs don't disagree. A column whose values differ is NULL and counts in
+    ``Conflicts``; ``Copies`` is the number of rows. All values are equal if the
+    smallest is the largest, so each task combines its rows before the shuffle.
+    """
+    details = [c for c in typed.columns if c != "Summons_Number"]
+    ends = typed.groupBy("Summons_Number").agg(
+        *[f(c).alias(f"{c}_{f.__name__}") for c in details for f in (F.min, F.max)], F.count(F.lit(1)).alias("Copies"))
+    agreed = {c: F.col(f"{c}_min") == F.col(f"{c}_max") for c in details}
+    conflicts = sum((F.when(~same, 1).otherwise(0) for same in agreed.values()), F.lit(0))
+    return ends.select("Summons_Number", *[F.when(same, F.col(f"{c}_min")).alias(c) for c, same in agreed.items()],
+                       "Copies", conflicts.alias("Conflicts"))
+
+
+def write_ticket_table(tickets: DataFrame, folder: str) -> None:
+    """Write the ticket table to ``folder``/table, and beside it the rows that need a look.
+
+    ``conflicting`` holds the rows of tickets with differing values, ``unreadable``
+    those whose date or time can't be read.
+    """
+    typed = typed_tickets(tickets)
+    one_row_per_ticket(typed).write.parquet(f"{folder}/table")
+    disputed = tickets.sparkSession.read.parquet(f"{folder}/table").where("Conflicts > 0").select("Summons_Number")
+    tickets.join(disputed, "Summons_Number", "left_semi").write.parquet(f"{folder}/conflicting")
+    read = typed_tickets(tickets.select(F.struct("*").alias("Row"), "Issue_Date", "Violation_Time"))
+    lost = (F.col("Issue_Date").isNull() & F.col("Row.Issue_Date").isNotNull()) | (
+        F.col("Violation_Minute").isNull() & F.col("Row.Violation_Time").isNotNull())
+    read.where(lost).select("Row.*").write.parquet(f"{folder}/unreadable")
+
+
+def build_ticket_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickets as a typed table with one row each, although their rows repeat with differing details."""
+    folder = new_workspace(spark, "ticket-table")
+    write_ticket_table(_tickets(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/table")
