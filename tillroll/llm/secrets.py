@@ -43,6 +43,8 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+#: A run that isn't random may still hold a key, as a path does: its parts between these characters are tested too.
+_PARTS = [re.compile(r"[A-Za-z0-9+_-]{20,}"), re.compile(r"[A-Za-z0-9+]{20,}")]
 
 _ENCODINGS = [
     ("0123456789abcdef", re.compile(r"[0-9a-f]+")),
@@ -153,17 +155,33 @@ def known_shapes(text: str) -> list[tuple[str, int, int]]:
     return out + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
+def tested_runs(text: str) -> Iterator[tuple[int, str, str]]:
+    """(start, run, alphabet) of every long run; the alphabet is empty where the run isn't random.
+
+    Of a run that isn't random, the parts between slashes follow, and then those between all separators.
+    """
+    waiting = [(m.start(), m[0], 0) for m in _RUN.finditer(text)]
+    for start, run, depth in waiting:
+        if run.islower() and run.isalpha():  # one case and no digit: a long word
+            yield start, run, ""
+            continue
+        least, alphabet = randomness(run)
+        yield start, run, alphabet if least >= NOT_RANDOM else ""
+        if least < NOT_RANDOM:
+            for at in range(depth, len(_PARTS)):
+                parts = [(start + m.start(), m[0], at + 1) for m in _PARTS[at].finditer(run)]
+                if [p[1] for p in parts] != [run]:
+                    waiting += parts
+                    break
+
+
 def random_runs(text: str, characters: np.ndarray) -> list[tuple[int, int, int, float]]:
     """(start, end, length class, p-value) of the runs that pass as random."""
-    out = []
-    for m in _RUN.finditer(text):
-        run = m[0]
-        if run.islower() and run.isalpha():
-            continue  # one case and no digit: a long word
-        least, alphabet = randomness(run)
-        if least >= NOT_RANDOM:
-            out.append((*m.span(), len(run).bit_length(), word_likeness(run, alphabet, characters)))
-    return out
+    return [
+        (start, start + len(run), len(run).bit_length(), word_likeness(run, alphabet, characters))
+        for start, run, alphabet in tested_runs(text)
+        if alphabet
+    ]
 
 
 def discovery_limits(docs: DataFrame, characters: np.ndarray, rate: float = FALSE_DISCOVERIES) -> dict[int, float]:
@@ -177,13 +195,10 @@ def discovery_limits(docs: DataFrame, characters: np.ndarray, rate: float = FALS
     def work(rows: Iterator[tuple]) -> Iterator[tuple]:
         counts: dict[tuple[int, int], int] = {}
         for (text,) in rows:
-            for m in _RUN.finditer(text or ""):
-                run = m[0]
+            for _, run, alphabet in tested_runs(text or ""):
                 kind, tenth = len(run).bit_length(), 0
-                if not (run.islower() and run.isalpha()):
-                    least, alphabet = randomness(run)
-                    if least >= NOT_RANDOM:
-                        tenth = int(-10 * math.log10(word_likeness(run, alphabet, characters)))
+                if alphabet:
+                    tenth = int(-10 * math.log10(word_likeness(run, alphabet, characters)))
                 counts[kind, tenth] = counts.get((kind, tenth), 0) + 1
         for (kind, tenth), n in counts.items():
             yield kind, tenth, n
