@@ -156,11 +156,16 @@ class Packer:
         if self.waiting >= BUFFER_TOKENS:
             yield from self._pack()
 
-    def _pack(self) -> Iterator[tuple]:
-        """Fill windows, longest context first, while the pool can fill one."""
+    def _pack(self, last: bool = False) -> Iterator[tuple]:
+        """Fill windows, longest context first, while the pool can fill one.
+
+        The ``last`` time, shorter pieces also complete each context's open step group.
+        """
         for i in reversed(range(len(self.contexts))):
             size, shorter = self.contexts[i], self.contexts[i - 1] if i else 0
-            while self.pool.lengths and self.pool.lengths[-1] > shorter and self.waiting >= size:
+            while self.waiting >= size and (
+                self.pool.lengths[-1] > shorter or (last and self.filled[size] % STEP_TOKENS)
+            ):
                 yield from self._fill(size)
 
     def _fill(self, size: int) -> Iterator[tuple]:
@@ -177,7 +182,7 @@ class Packer:
         yield from self._place(pieces, size)
 
     def finish(self) -> Iterator[tuple]:
-        yield from self._pack()
+        yield from self._pack(last=True)
         while self.waiting:
             yield from self._fill(min(1 << (self.waiting.bit_length() - 1), self.contexts[-1]))
 
