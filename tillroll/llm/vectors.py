@@ -28,6 +28,8 @@ SCALE = 0.55
 #: A cell with more vectors is compared in parts, each pair of parts in a task of its own.
 CELL_PART = 16_000
 _TILE = 1024
+#: Vectors of a small cell, which is looked at as a whole before its links are counted.
+_FEW = 64
 
 
 def _roots() -> np.ndarray:
@@ -85,6 +87,23 @@ def lattice_cells(unit: np.ndarray, seed: int = 11) -> np.ndarray:
     return out
 
 
+def _packed(x: np.ndarray) -> bytes:
+    """A vector's components, in single precision where that loses nothing."""
+    with np.errstate(over="ignore"):
+        short = x.astype(np.float32)
+    return short.tobytes() if (short == x).all() else x.tobytes()
+
+
+def _unpacked(packed: list[bytes], dims: int) -> np.ndarray:
+    return np.stack([np.frombuffer(p, np.float32 if len(p) == 4 * dims else np.float64) for p in packed]).astype(float)
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    """The rows of ``x`` at length 1; dividing by the largest component first avoids overflow."""
+    x = x / abs(x).max(1)[:, None]
+    return x / np.linalg.norm(x, axis=1)[:, None]
+
+
 def _shared_before(a: np.ndarray, b: np.ndarray, cell: int) -> np.ndarray:
     """Whether pairs (rows of ``a`` and ``b``) share a cell that comes before ``cell``."""
     table = np.flatnonzero((a[0] == cell).any(1) & (b[0] == cell).any(1))[0]
@@ -114,15 +133,17 @@ class _Forest:
         self.up[max(i, j)] = min(i, j)
 
 
-def _compare(cell: int, first: int, second: int, rows: list[tuple], cosine: float) -> Iterator[tuple]:
-    """Link counts and spanning links of one cell's rows (part, vec_id, copies, unit vector).
+def _compare(cell: int, dims: int, first: int, second: int, rows: list[tuple], cosine: float) -> Iterator[tuple]:
+    """Link counts and spanning links of one cell's rows (part, vec_id, copies, packed vector).
 
     Compares part ``first`` with part ``second``, or a part with itself.
     """
     rows.sort(key=lambda r: r[:2])
+    unit = _unit(_unpacked([r[3] for r in rows], dims))
+    if len(rows) <= _FEW and np.count_nonzero(unit @ unit.T >= cosine) == len(rows):
+        return  # most cells: every vector is close to itself only
     ids = [r[1] for r in rows]
     copies = np.array([r[2] for r in rows])
-    unit = np.stack([np.frombuffer(r[3], np.float64) for r in rows])
     parts = np.array([r[0] for r in rows])
     cells = None  # needed only where vectors are linked
     counts, forest = np.zeros(len(rows), np.int64), _Forest(len(rows))
@@ -194,22 +215,22 @@ def find_near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     def file(rows: Iterator[tuple]) -> Iterator[tuple]:
         waiting: dict[int, list[tuple]] = {}
         for vec_id, copies, embedding in rows:
-            x = np.array(embedding)
-            x /= abs(x).max()
-            waiting.setdefault(len(x), []).append((vec_id, copies, x / np.linalg.norm(x)))
+            x = np.array(embedding, float)
+            waiting.setdefault(len(x), []).append((vec_id, copies, x))
             if len(waiting[len(x)]) == 500:
                 yield from filed_under(waiting.pop(len(x)))
         for group in waiting.values():
             yield from filed_under(group)
 
     def filed_under(group: list[tuple]) -> Iterator[tuple]:
-        found = lattice_cells(np.stack([x for *_, x in group]))
+        found = lattice_cells(_unit(np.stack([x for *_, x in group])))
         for (vec_id, copies, x), cells in zip(group, found.reshape(len(group), -1).tolist(), strict=True):
+            packed = _packed(x)
             for cell in set(cells):
-                yield cell, vec_id, copies, len(x), x.tobytes()
+                yield cell, vec_id, copies, len(x), packed
 
     filed = map_rows(
-        distinct.select("first_id", "copies", "embedding"), file, "cell long, vec_id long, copies long, dims int, unit binary"
+        distinct.select("first_id", "copies", "embedding"), file, "cell long, vec_id long, copies long, dims int, packed binary"
     )
     sizes = filed.groupBy("cell", "dims").count().where("count > 1")
     parts = sizes.select("cell", "dims", F.ceil(F.col("count") / CELL_PART).cast("int").alias("parts"))
@@ -225,17 +246,17 @@ def find_near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         at, held = None, []
-        for *key, part, vec_id, copies, unit in rows:
+        for *key, part, vec_id, copies, packed in rows:
             if key != at:
                 if len(held) > 1:
-                    yield from _compare(at[0], at[2], at[3], held, cosine)
+                    yield from _compare(*at, held, cosine)
                 at, held = key, []
-            held.append((part, vec_id, copies, unit))
+            held.append((part, vec_id, copies, packed))
         if len(held) > 1:
-            yield from _compare(at[0], at[2], at[3], held, cosine)
+            yield from _compare(*at, held, cosine)
 
     key = ["cell", "dims", "low", "high"]
-    ready = dealt.repartition(*key).sortWithinPartitions(*key).select(*key, "part", "vec_id", "copies", "unit")
+    ready = dealt.repartition(*key).sortWithinPartitions(*key).select(*key, "part", "vec_id", "copies", "packed")
     found = checkpointed(map_rows(ready, compare, "vec_id long, links long, other long"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     together = connected_components(found.where("vec_id <> other").select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
