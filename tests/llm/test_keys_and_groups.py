@@ -1,13 +1,16 @@
-"""Keys inside paths, full step groups, and vectors that single precision can't hold."""
+"""Keys inside paths, full step groups, vectors that single precision can't hold, and shuffle files."""
 
 from __future__ import annotations
 
 import random
+import re
+import time
 from collections import Counter
 
 import numpy as np
 
 from tillroll.llm import packing, secrets, vectors
+from tillroll.llm.components import checkpointed
 
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
 
@@ -51,3 +54,18 @@ def test_vectors_travel_without_loss():
     packed = [vectors._packed(exact), vectors._packed(fine), vectors._packed(exact * 1e300)]
     assert [len(p) for p in packed] == [64, 128, 128]
     assert (vectors._unpacked(packed, 16) == np.stack([exact, fine, exact * 1e300])).all()
+
+
+def test_stored_results_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        return set(re.findall(r"shuffle_\d+", disk.getAllFiles().mkString(" ")))
+
+    before = shuffles()
+    counts = checkpointed(spark.range(1000).selectExpr("id % 7 as key").groupBy("key").count())
+    end = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < end:
+        time.sleep(0.2)
+    assert shuffles() <= before
+    assert counts.count() == 7
