@@ -64,3 +64,14 @@ def test_snapshot_of_a_middle_day(spark):
     assert out.snapshot(dt.date(2026, 1, 2)).count() == 1
     assert out.snapshot(dt.date(2026, 1, 3)).count() == 0
     assert out.final_hold().count() == 0
+
+
+def test_only_sales_that_the_hold_concerns_are_followed(spark):
+    day, later = dt.date(2026, 1, 1), dt.date(2026, 1, 3)
+    land = landing(spark, [("S1", "P1", 2, "V1", day), ("S2", "P1", None, "V1", day), ("S2", "P1", 3, "V1", later),
+                           ("S3", "P1", 1, "V1", later), (None, "P1", 1, "V1", day)])
+    opening = hold(spark, [("S3", "P1", None, "V1", schemas.QTY_MISSING)])
+    out = replay.replay(land, opening)
+    assert bag(out.keys, ["Sale_ID"]) == [("S2",), ("S3",)]
+    assert bag(out.valid(), ["Sale_ID"]) == [("S1",), ("S2",), ("S3",), (None,)]
+    compare(spark, land, opening)

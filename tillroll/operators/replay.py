@@ -7,14 +7,16 @@ a key's held rows change exactly on the days the key lands, and the repair
 uses only the largest held quantity and vendor. So the whole replay can be
 computed per key as a left-to-right fold over the key's landing days:
 
-1. Pre-aggregate landing rows to one summary per (Sale_ID, Batch_Date)
-   (partial aggregation, so a hot key costs one row per day, not per row).
-2. Group the summaries per Sale_ID -- at most one entry per batch day, a
+1. Only sales that the hold concerns are followed: those in the opening hold and
+   those with an incomplete landing row. A complete row is valid as delivered,
+   so the rows of all other sales pass through without any shuffle.
+2. Reduce the followed sales' landing rows to one summary per (Sale_ID,
+   Batch_Date) and group these per Sale_ID -- at most one entry per batch day, a
    bound set by the calendar, not the data -- join the opening hold's
    reduced state, and fold the days in date order with the built-in
    ``aggregate`` higher-order function, giving the hold state before each day.
-3. Join every landing row to its key's states (one shuffle on Sale_ID; the
-   state side has one row per key) to repair it and decide valid or held.
+3. Join every incomplete landing row to its key's states (the state side has
+   one row per key) to repair it and decide valid or held.
 
 The result is a *hold history*: each held row with the day it was held from
 and the day its sale next landed (when it left the hold), so any day's
@@ -41,13 +43,20 @@ IS_VALID = "Is_Valid"
 _SUMMARY = ["n", "n_vnull", "mq_vnull", "n_qnull", "mv_qnull", "n_both"]
 
 
-def _day_summaries(landing: DataFrame) -> DataFrame:
+def _followed(landing: DataFrame, opening: DataFrame) -> DataFrame:
+    """Landing rows of the sales that the hold concerns, with what their day summaries need."""
+    incomplete = landing.where(~quality.is_complete()).select("Sale_ID")
+    keys = incomplete.union(opening.select("Sale_ID")).where(F.col("Sale_ID").isNotNull()).distinct()
+    rows = landing.select("Sale_ID", schemas.DAY, "Quantity_Sold", "Vendor_ID")
+    return rows.where(F.col("Sale_ID").isNotNull()).join(keys, "Sale_ID", "left_semi")
+
+
+def _day_summaries(followed: DataFrame) -> DataFrame:
     qn = F.col("Quantity_Sold").isNull()
     vn = F.col("Vendor_ID").isNull()
     one = F.lit(1)
     return (
-        landing.where(F.col("Sale_ID").isNotNull())
-        .groupBy("Sale_ID", schemas.DAY)
+        followed.groupBy("Sale_ID", schemas.DAY)
         .agg(
             F.count(one).alias("n"),
             F.count(F.when(vn, one)).alias("n_vnull"),
@@ -99,13 +108,13 @@ def _step(acc: Column, d: Column) -> Column:
 
 
 def _key_states(landing: DataFrame, opening: DataFrame) -> DataFrame:
-    """One row per non-NULL Sale_ID in landing or the opening hold.
+    """One row per non-NULL Sale_ID in the opening hold or with an incomplete landing row.
 
     ``states``: per landing day, in date order, the state before the day and
     what the day did (see :func:`_step`), with ``Next_Day`` the key's next
     landing day. ``Open_*``: the opening hold's reduced state for the key.
     """
-    summaries = _day_summaries(landing)
+    summaries = _day_summaries(_followed(landing, opening))
     per_key = summaries.groupBy("Sale_ID").agg(
         F.array_sort(F.collect_list(F.struct(schemas.DAY, *_SUMMARY))).alias("days")
     )
@@ -148,7 +157,8 @@ class HoldReplay:
     ``rows``: every landing row, repaired, with ``Is_Valid``, ``Hold_Reason``
     (NULL when valid) and ``Held_Until`` (for held rows: the key's next
     landing day, NULL while still held). ``opening``: opening hold rows with
-    ``Held_Until`` = the key's first landing day. ``keys``: per-key states.
+    ``Held_Until`` = the key's first landing day. ``keys``: per-key states of
+    every sale that was in the opening hold or landed incomplete.
     ``last_day``: the last batch day.
     """
 
@@ -228,10 +238,10 @@ def replay(landing: DataFrame, opening: DataFrame, materialize: bool = False) ->
 
     ``landing``: landing columns plus ``Batch_Date``. ``opening``: hold
     columns plus ``Snapshot_Date``, the snapshot left before the first day.
-    With ``materialize``, the per-key states and then the repaired rows are
-    checkpointed (reliably, to the session's checkpoint folder) as they are
-    built, so a job that reads several results runs the fold once and a
-    lost executor does not force a recomputation from the inputs.
+    With ``materialize``, the per-key states and then the rows that landed
+    incomplete are checkpointed (reliably, to the session's checkpoint folder) as
+    they are built, so a job that reads several results runs the fold once and a
+    lost executor does not force a recomputation. Complete rows are read from ``landing``.
     """
     landing = landing.select(*schemas.LANDING_COLUMNS, schemas.DAY)
     opening = opening.select(*schemas.HOLD_COLUMNS, "Snapshot_Date")
@@ -248,7 +258,9 @@ def replay(landing: DataFrame, opening: DataFrame, materialize: bool = False) ->
             F.transform("states", lambda s: F.struct(s[schemas.DAY], s))
         ).alias("by_day"),
     )
-    keyed = landing.where(F.col("Sale_ID").isNotNull()).join(by_day, "Sale_ID", "inner")
+    never = F.lit(None).cast("date").alias(HELD_UNTIL)
+    incomplete = landing.where(~quality.is_complete())
+    keyed = incomplete.where(F.col("Sale_ID").isNotNull()).join(by_day, "Sale_ID", "inner")
     st = F.try_element_at(F.col("by_day"), F.col(schemas.DAY))
     qty = F.coalesce(F.col("Quantity_Sold"), st["Q_Before"])
     vendor = F.coalesce(F.col("Vendor_ID"), st["V_Before"])
@@ -257,16 +269,17 @@ def replay(landing: DataFrame, opening: DataFrame, materialize: bool = False) ->
         "Sale_Date", "Sale_Amount", "Sale_Currency", schemas.DAY,
         st["Next_Day"].alias(HELD_UNTIL),
     )
-    unkeyed = landing.where(F.col("Sale_ID").isNull()).withColumn(
-        HELD_UNTIL, F.lit(None).cast("date")
-    )
-    rows = (
+    unkeyed = incomplete.where(F.col("Sale_ID").isNull()).select("*", never)
+    judged = (
         repaired.unionByName(unkeyed)
         .withColumn(IS_VALID, quality.is_complete())
         .withColumn("Hold_Reason", quality.hold_reason())
     )
     if materialize:
-        rows = rows.checkpoint(eager=True)
+        judged = judged.checkpoint(eager=True)
+    rows = landing.where(quality.is_complete()).select(
+        "*", never, F.lit(True).alias(IS_VALID), F.lit(None).cast("string").alias("Hold_Reason")
+    ).unionByName(judged)
     first_day = keys.select(
         "Sale_ID", F.try_element_at("states", F.lit(1))[schemas.DAY].alias(HELD_UNTIL)
     )
