@@ -23,3 +23,8 @@ def test_forecast_covers_next_week_per_vendor(spark, sf001):
     per_vendor = out.groupBy("Vendor_ID").count().collect()
     assert per_vendor and all(r["count"] == 7 for r in per_vendor)
     assert out.where("Forecast_USD < 0").count() == 0
+
+
+def test_release_model_replays_once(spark, sf001):
+    # What the model is computed from is stored, so its plan no longer reads the landing table.
+    assert history.hold_release_model(spark, sf001).inputFiles() == []

@@ -19,7 +19,7 @@ from tillroll import schemas
 from tillroll.operators import enrich, replay
 from tillroll.plans import daily
 from tillroll.plans.tables import Inputs, inputs
-from tillroll.session import new_workspace
+from tillroll.session import new_workspace, shared_dir
 from tillroll.sources.zones import Zones
 
 DAY = schemas.DAY
@@ -408,6 +408,9 @@ def hold_release_model(spark: SparkSession, data_dir: str, within: int = 7,
         "First_Reason", "First_Held",
         (F.col("Released").isNotNull()
          & (F.datediff("Released", "First_Held") <= within)).cast("double").alias("y"))
+    # Read four times below, so the replay must not run again for each.
+    shared_dir(spark)
+    labelled = labelled.checkpoint()
     split = F.date_sub(F.lit(last_known), within + holdout_days)
     # A label looks ``within`` days ahead, so training ends that long before the test days.
     train = labelled.where(F.col("First_Held") <= F.date_sub(split, within))
