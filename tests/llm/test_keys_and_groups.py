@@ -1,15 +1,16 @@
-"""Keys inside paths, full step groups, vectors that single precision can't hold, and shuffle files."""
+"""Keys inside paths, full step groups, vectors that single precision can't hold, stored results, components and automata."""
 
 from __future__ import annotations
 
 import random
 import re
+import sys
 import time
 from collections import Counter
 
 import numpy as np
 
-from tillroll.llm import packing, secrets, vectors
+from tillroll.llm import automata, components, packing, secrets, vectors
 from tillroll.llm.components import checkpointed
 
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
@@ -69,3 +70,30 @@ def test_stored_results_leave_no_shuffle_files(spark):
         time.sleep(0.2)
     assert shuffles() <= before
     assert counts.count() == 7
+
+
+def test_components_need_few_tasks_however_the_links_are_dealt(spark, monkeypatch):
+    tasks = []
+
+    def counted(df, real=components.checkpointed):
+        out = real(df)
+        tasks.append(out.rdd.getNumPartitions())
+        return out
+
+    monkeypatch.setattr(components, "checkpointed", counted)
+    links = spark.range(1, 40).selectExpr("id a", "id - 1 b").union(spark.range(50, 52).selectExpr("id a", "id b"))
+    found = components.connected_components(links.repartition(60)).collect()
+    assert {tuple(r) for r in found} == {(i, 0) for i in range(40)} | {(50, 50), (51, 51)} and len(found) == 42
+    assert max(tasks) <= 8
+
+
+def test_phrases_that_differ_in_their_last_word_are_stored_without_calls():
+    entries = [(b"en\0%03d\0%03d" % (i, k), 1 + k % 3) for i in range(20) for k in range(100)]
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(event) if event == "call" else None)
+    try:
+        built = automata.build(entries)
+    finally:
+        sys.setprofile(None)
+    assert sorted(automata.items(built)) == entries
+    assert len(calls) < 100

@@ -284,8 +284,9 @@ def _connected(classes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
             break
         found = _verified(rest, _encoded(rest, docs), least)
         if not found.isEmpty():
-            links, facing = links.union(found), None
-            reached = checkpointed(connected_components(links))
+            facing = None
+            placed = reached.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            reached = checkpointed(connected_components(placed.union(found)))
     return reached
 
 
