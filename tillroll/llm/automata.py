@@ -9,7 +9,6 @@ States from which the same phrases follow with the same counts are stored once.
 from __future__ import annotations
 
 import pickle
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 BREAK = b"\0"
@@ -22,22 +21,37 @@ def build(entries: Iterable[tuple[bytes, int]]) -> Automaton:
 
     Once the next phrase leaves a path, the states behind can't change any more.
     They are then looked up among the finished ones, so only one open path is
-    kept beside the finished states.
+    kept beside the finished states. Most phrases differ from the one before in
+    their last word only, which ends a state without followers.
     """
     states: Automaton = []
-    known: dict[tuple, int] = {}
+    known: dict[tuple | int, int] = {}
     counts, arcs = [0], [{}]
     last: list[bytes] = []
+    above = None
 
     def finish(depth: int) -> None:
         while len(last) > depth:
             state = (counts.pop(), arcs.pop())
-            number = known.setdefault((state[0], *state[1].items()), len(states))
+            number = known.setdefault((state[0], *state[1].items()) if state[1] else state[0], len(states))
             if number == len(states):
                 states.append(state)
             arcs[-1][last.pop()] = number
 
     for phrase, count in entries:
+        cut = phrase.rfind(BREAK) + 1
+        if phrase[:cut] == above:
+            word = phrase[cut:]
+            if word == last[-1]:
+                counts[-1] += count
+                continue
+            number = known.setdefault(counts[-1], len(states))
+            if number == len(states):
+                states.append((counts[-1], {}))
+            arcs[-2][last[-1]] = number
+            last[-1], counts[-1] = word, count
+            continue
+        above = phrase[:cut]
         words = phrase.split(BREAK)
         shared = 0
         for a, b in zip(words, last):
@@ -57,21 +71,23 @@ def build(entries: Iterable[tuple[bytes, int]]) -> Automaton:
 
 def items(automaton: Automaton) -> Iterator[tuple[bytes, int]]:
     """All phrases with a count, in no particular order."""
-    waiting = [(word, number) for word, number in automaton[-1][1].items()]
+    waiting = [(b"", automaton[-1][1])]
     while waiting:
-        phrase, number = waiting.pop()
-        count, arcs = automaton[number]
-        if count:
-            yield phrase, count
-        waiting += [(phrase + BREAK + word, follower) for word, follower in arcs.items()]
+        start, arcs = waiting.pop()
+        for word, number in arcs.items():
+            count, followers = automaton[number]
+            if count:
+                yield start + word, count
+            if followers:
+                waiting.append((start + word + BREAK, followers))
 
 
 def union(automata: Iterable[Automaton], least: int = 1) -> Automaton:
     """The automaton of all phrases with the sums of their counts, if these reach ``least``."""
-    total: Counter = Counter()
+    total: dict[bytes, int] = {}
     for automaton in automata:
         for phrase, count in items(automaton):
-            total[phrase] += count
+            total[phrase] = total.get(phrase, 0) + count
     return build(sorted((p, c) for p, c in total.items() if c >= least))
 
 

@@ -134,10 +134,9 @@ def _count(lengths: range, borders: list[bytes], known: Broadcast | None) -> Cal
 
         def passed_on() -> Iterator[tuple]:
             for lang, found in counts.items():
-                entries = [(lang + BREAK + phrase, n) for phrase, n in found.items()]
-                if known is None:
-                    entries.append((lang, found.total()))
-                yield from _cut(sorted(entries), borders)
+                entries = [(lang, found.total())] if known is None else []
+                entries += [(lang + BREAK + phrase, found[phrase]) for phrase in sorted(found)]
+                yield from _cut(entries, borders)
             counts.clear()
 
         for lang, data in _chunks(rows):
