@@ -170,3 +170,12 @@ def test_lost_snapshot_of_a_finished_day_is_an_error(spark, workdir):
     z.commit(DAYS[0])
     with pytest.raises(FileNotFoundError):
         daily.latest_hold(z, _open(spark))
+
+
+def test_zone_files_are_packed_tightly(spark, workdir):
+    zones = Zones(spark, workdir)
+    zones.write_days(spark.range(1000).selectExpr("id % 10 as Quantity_Sold", "date'2026-01-01' as Batch_Date"), "many")
+    zones.write_day(spark.range(1000), "one", dt.date(2026, 1, 2))
+    for zone in ("many", "one"):
+        files = zones.spark.read.option("recursiveFileLookup", "true").parquet(zones.path(zone)).inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
