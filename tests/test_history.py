@@ -178,3 +178,10 @@ def test_daily_report_is_published(spark, sf001):
     published = []
     report = sales.daily_report_day(spark, sf001, publish=lambda df: published.append(df.count()))
     assert published == [report.count()]
+
+
+def test_merging_shuffles_each_row_once(spark):
+    valid = landing(spark, [("S1", "P1", 1, "V1", D1), ("S2", "P1", 5, "V1", D2)])
+    table = history.merge_latest(None, valid).localCheckpoint()
+    merged = history.merge_latest(table, valid)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

@@ -20,7 +20,7 @@ from tillroll.operators import enrich, replay
 from tillroll.plans import daily
 from tillroll.plans.tables import Inputs, inputs
 from tillroll.session import new_workspace, shared_dir
-from tillroll.sources.zones import Zones
+from tillroll.sources.zones import CODEC, Zones
 
 DAY = schemas.DAY
 
@@ -133,11 +133,10 @@ def merge_latest(table: DataFrame | None, valid: DataFrame) -> DataFrame:
     that day go to the largest quantity, then product, then sale date. Merging
     rows that were merged before changes nothing, in whatever order.
     """
-    merged = valid.where(F.col("Sale_ID").isNotNull()).groupBy("Sale_ID").agg(
-        F.max(F.struct(DAY, *_LATEST_ORDER)).alias("Latest"), F.collect_set(DAY).alias("Valid_Days"))
-    if table is None:
-        return merged
-    return table.unionByName(merged).groupBy("Sale_ID").agg(
+    rows = valid.where(F.col("Sale_ID").isNotNull()).select(
+        "Sale_ID", F.struct(DAY, *_LATEST_ORDER).alias("Latest"), F.array(DAY).alias("Valid_Days"))
+    both = rows if table is None else table.unionByName(rows)
+    return both.groupBy("Sale_ID").agg(
         F.max("Latest").alias("Latest"),
         F.array_distinct(F.flatten(F.collect_list("Valid_Days"))).alias("Valid_Days"))
 
@@ -160,7 +159,7 @@ def latest_valid_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, table = new_workspace(spark, "latest"), None
     for (year, month), days in groupby(_batch_days(inp), lambda d: (d.year, d.month)):
         path = f"{folder}/{year}-{month:02}"
-        merge_latest(table, valid.where(F.col(DAY).isin(list(days)))).write.parquet(path)
+        merge_latest(table, valid.where(F.col(DAY).isin(list(days)))).write.option("compression", CODEC).parquet(path)
         table = spark.read.parquet(path)
     return latest_versions(merge_latest(None, valid) if table is None else table)
 
