@@ -179,3 +179,24 @@ def test_zone_files_are_packed_tightly(spark, workdir):
     for zone in ("many", "one"):
         files = zones.spark.read.option("recursiveFileLookup", "true").parquet(zones.path(zone)).inputFiles()
         assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_rows_that_stay_for_days_are_stored_once(spark, workdir):
+    # S1 is held on days 1 and 2, S9 on every day, S8 only between two listed days.
+    ddl = f"{schemas.HOLD_DDL}, Held_From date, Held_Until date"
+    held = [("S1", DAYS[0], DAYS[2]), ("S9", dt.date(2025, 12, 31), None), ("S8", dt.date(2026, 1, 4), DAYS[3])]
+    history = spark.createDataFrame([(s, "P1", None, "V1", None, None, "USD", "r", a, b) for s, a, b in held], ddl)
+    z = Zones(spark, workdir)
+    daily.write_snapshots(z, history, DAYS)
+    files = spark.read.option("recursiveFileLookup", "true").parquet(z.path(daily.HOLD))
+    assert bag(files, ["Sale_ID"]) == [("S1",), ("S9",)]
+    want = [("S1", DAYS[0]), ("S1", DAYS[1]), *[("S9", d) for d in DAYS]]
+    assert bag(z.read(daily.HOLD, schemas.HOLD_DDL), ["Sale_ID", schemas.DAY]) == want
+    for d in DAYS:
+        got = z.read_day(daily.HOLD, d, schemas.HOLD_DDL)
+        assert bag(got, ["Sale_ID", schemas.DAY]) == [row for row in want if row[1] == d]
+    # A later version of some days leaves the others as they were.
+    daily.write_snapshots(z, history.where("Sale_ID = 'S1'"), DAYS[1:2])
+    z.write_day(history.select(*schemas.HOLD_COLUMNS), daily.HOLD, DAYS[3])
+    want = [("S1", DAYS[0]), ("S1", DAYS[1]), ("S9", DAYS[0]), ("S9", DAYS[2]), *[(s, DAYS[3]) for s in ("S1", "S8", "S9")]]
+    assert bag(z.read(daily.HOLD, schemas.HOLD_DDL), ["Sale_ID", schemas.DAY]) == sorted(want, key=repr)
