@@ -200,3 +200,20 @@ def test_rows_that_stay_for_days_are_stored_once(spark, workdir):
     z.write_day(history.select(*schemas.HOLD_COLUMNS), daily.HOLD, DAYS[3])
     want = [("S1", DAYS[0]), ("S1", DAYS[1]), ("S9", DAYS[0]), ("S9", DAYS[2]), *[(s, DAYS[3]) for s in ("S1", "S8", "S9")]]
     assert bag(z.read(daily.HOLD, schemas.HOLD_DDL), ["Sale_ID", schemas.DAY]) == sorted(want, key=repr)
+
+
+def test_repaired_rows_take_one_file_a_day(spark, workdir):
+    days = [dt.date(2026, 1, d) for d in range(1, 9)]
+    rows = [(f"S{i}", "P1", None, "V1", days[i % 8]) for i in range(80)]
+    opening = hold(spark, [(f"S{i}", "P1", 2, None, schemas.VENDOR_MISSING) for i in range(80)])
+    z = Zones(spark, workdir)
+    daily.stage_landing(z, landing(spark, rows))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # as with tables too large for their partitions to be merged
+    try:
+        daily.catch_up(z, opening)
+    finally:
+        spark.conf.unset(merging)
+    valid = z.read(daily.VALID, schemas.LANDING_DDL)
+    assert valid.count() == 80
+    assert len(valid.inputFiles()) == len(days)

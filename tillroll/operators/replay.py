@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,13 +160,13 @@ class HoldReplay:
     landing day, NULL while still held). ``opening``: opening hold rows with
     ``Held_Until`` = the key's first landing day. ``keys``: per-key states of
     every sale that was in the opening hold or landed incomplete.
-    ``last_day``: the last batch day.
+    ``landing``: the landing rows as given.
     """
 
     rows: DataFrame
     opening: DataFrame
     keys: DataFrame
-    last_day: date | None
+    landing: DataFrame
     inputs: tuple[DataFrame, DataFrame] | None = None
 
     def materialize(self) -> "HoldReplay":
@@ -175,6 +176,11 @@ class HoldReplay:
         landing, opening = self.inputs
         return replay(landing, opening, materialize=True)
 
+    @cached_property
+    def last_day(self) -> date | None:
+        """The last batch day, looked up when first asked for."""
+        return self.landing.agg(F.max(schemas.DAY)).first()[0]
+
     def valid(self) -> DataFrame:
         """All valid zones: landing columns and the day each row became valid."""
         return self.rows.where(F.col(IS_VALID)).select(*schemas.LANDING_COLUMNS, schemas.DAY)
@@ -275,8 +281,8 @@ def replay(landing: DataFrame, opening: DataFrame, materialize: bool = False) ->
         .withColumn(IS_VALID, quality.is_complete())
         .withColumn("Hold_Reason", quality.hold_reason())
     )
-    if materialize:
-        judged = judged.checkpoint(eager=True)
+    if materialize:  # by day, so that a task that writes these rows to a zone opens few of its days
+        judged = judged.hint("rebalance", schemas.DAY).checkpoint(eager=True)
     rows = landing.where(quality.is_complete()).select(
         "*", never, F.lit(True).alias(IS_VALID), F.lit(None).cast("string").alias("Hold_Reason")
     ).unionByName(judged)
@@ -284,6 +290,5 @@ def replay(landing: DataFrame, opening: DataFrame, materialize: bool = False) ->
         "Sale_ID", F.try_element_at("states", F.lit(1))[schemas.DAY].alias(HELD_UNTIL)
     )
     open_rows = opening.join(first_day, "Sale_ID", "left")
-    last = landing.agg(F.max(schemas.DAY)).first()[0]
-    return HoldReplay(rows=rows, opening=open_rows, keys=keys, last_day=last,
+    return HoldReplay(rows=rows, opening=open_rows, keys=keys, landing=landing,
                       inputs=None if materialize else (landing, opening))
