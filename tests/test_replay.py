@@ -75,3 +75,15 @@ def test_only_sales_that_the_hold_concerns_are_followed(spark):
     assert bag(out.keys, ["Sale_ID"]) == [("S2",), ("S3",)]
     assert bag(out.valid(), ["Sale_ID"]) == [("S1",), ("S2",), ("S3",), (None,)]
     compare(spark, land, opening)
+
+
+def test_the_hold_history_computes_each_sales_states_once(spark):
+    day, later = dt.date(2026, 1, 1), dt.date(2026, 1, 3)
+    land = landing(spark, [("S1", "P1", None, "V1", day), ("S2", "P1", 4, "V1", later), (None, "P1", None, "V1", day)])
+    opening = hold(spark, [("S2", "P0", 2, "V1", None), ("S3", "P0", None, "V1", schemas.QTY_MISSING)])
+    history = replay.replay(land, opening).history()
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join FullOuter") == 1
+    assert bag(history, ["Sale_ID", "Quantity_Sold", "Hold_Reason", replay.HELD_UNTIL]) == sorted([
+        ("S1", None, schemas.QTY_MISSING, None), ("S2", 2, None, later), ("S3", None, schemas.QTY_MISSING, None),
+        (None, None, schemas.QTY_MISSING, None)], key=repr)

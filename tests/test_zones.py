@@ -217,3 +217,12 @@ def test_repaired_rows_take_one_file_a_day(spark, workdir):
     valid = z.read(daily.VALID, schemas.LANDING_DDL)
     assert valid.count() == 80
     assert len(valid.inputFiles()) == len(days)
+
+
+def test_rows_of_several_days_start_on_the_next_written_day(spark, workdir):
+    zones = Zones(spark, workdir)
+    d = [dt.date(2026, 1, n) for n in range(1, 8)]
+    rows = [("before", d[0], None), ("on", d[2], None), ("between", d[3], d[5]), ("gone", d[3], d[4]), ("after", d[6], None)]
+    zones.write_spans(spark.createDataFrame(rows, f"Name string, {schemas.DAY} date, Until date"), "held", [d[1], d[2], d[4], d[5]])
+    assert bag(zones.read("held", "Name string")) == sorted(
+        [("before", x) for x in (d[1], d[2], d[4], d[5])] + [("on", x) for x in (d[2], d[4], d[5])] + [("between", d[4])], key=repr)

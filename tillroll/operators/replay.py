@@ -15,8 +15,10 @@ computed per key as a left-to-right fold over the key's landing days:
    bound set by the calendar, not the data -- join the opening hold's
    reduced state, and fold the days in date order with the built-in
    ``aggregate`` higher-order function, giving the hold state before each day.
-3. Join every incomplete landing row to its key's states (the state side has
-   one row per key) to repair it and decide valid or held.
+3. Join every incomplete landing row and every row of the opening hold to its key's
+   states (the state side has one row per key), to repair the landing row and decide
+   valid or held, and to find when a held row leaves. Both go through one join, so that
+   a job that reads the whole history computes the states once.
 
 The result is a *hold history*: each held row with the day it was held from
 and the day its sale next landed (when it left the hold), so any day's
@@ -40,16 +42,21 @@ from tillroll.operators import hold, quality
 HELD_UNTIL = "Held_Until"
 HELD_FROM = "Held_From"
 IS_VALID = "Is_Valid"
+IS_OLD = "Is_Old"
 
 _SUMMARY = ["n", "n_vnull", "mq_vnull", "n_qnull", "mv_qnull", "n_both"]
 
 
 def _followed(landing: DataFrame, opening: DataFrame) -> DataFrame:
-    """Landing rows of the sales that the hold concerns, with what their day summaries need."""
+    """Landing rows of the sales that the hold concerns, with what their day summaries need.
+
+    The keys are few beside the landing rows, so they are looked up in a hash table, which
+    spares sorting every landing row.
+    """
     incomplete = landing.where(~quality.is_complete()).select("Sale_ID")
     keys = incomplete.union(opening.select("Sale_ID")).where(F.col("Sale_ID").isNotNull()).distinct()
     rows = landing.select("Sale_ID", schemas.DAY, "Quantity_Sold", "Vendor_ID")
-    return rows.where(F.col("Sale_ID").isNotNull()).join(keys, "Sale_ID", "left_semi")
+    return rows.where(F.col("Sale_ID").isNotNull()).join(keys.hint("shuffle_hash"), "Sale_ID", "left_semi")
 
 
 def _day_summaries(followed: DataFrame) -> DataFrame:
@@ -160,11 +167,11 @@ class HoldReplay:
     landing day, NULL while still held). ``opening``: opening hold rows with
     ``Held_Until`` = the key's first landing day. ``keys``: per-key states of
     every sale that was in the opening hold or landed incomplete.
-    ``landing``: the landing rows as given.
+    ``landing``: the landing rows as given. ``judged``: the incomplete landing rows of
+    ``rows`` together with the rows of ``opening``, which ``Is_Old`` marks.
     """
 
-    rows: DataFrame
-    opening: DataFrame
+    judged: DataFrame
     keys: DataFrame
     landing: DataFrame
     inputs: tuple[DataFrame, DataFrame] | None = None
@@ -176,6 +183,18 @@ class HoldReplay:
         landing, opening = self.inputs
         return replay(landing, opening, materialize=True)
 
+    @property
+    def rows(self) -> DataFrame:
+        complete = self.landing.where(quality.is_complete()).select(
+            "*", F.lit(None).cast("date").alias(HELD_UNTIL), F.lit(True).alias(IS_VALID),
+            F.lit(None).cast("string").alias("Hold_Reason"))
+        return complete.unionByName(self.judged.where(~F.col(IS_OLD)).drop(IS_OLD))
+
+    @property
+    def opening(self) -> DataFrame:
+        return self.judged.where(F.col(IS_OLD)).select(
+            *schemas.HOLD_COLUMNS, F.col(schemas.DAY).alias("Snapshot_Date"), HELD_UNTIL)
+
     @cached_property
     def last_day(self) -> date | None:
         """The last batch day, looked up when first asked for."""
@@ -187,13 +206,8 @@ class HoldReplay:
 
     def history(self) -> DataFrame:
         """Every held row with ``Held_From`` (inclusive) and ``Held_Until`` (exclusive)."""
-        new = self.rows.where(~F.col(IS_VALID)).select(
-            *schemas.HOLD_COLUMNS, F.col(schemas.DAY).alias(HELD_FROM), HELD_UNTIL
-        )
-        old = self.opening.select(
-            *schemas.HOLD_COLUMNS, F.col("Snapshot_Date").alias(HELD_FROM), HELD_UNTIL
-        )
-        return new.unionByName(old)
+        return self.judged.where(~F.col(IS_VALID)).select(
+            *schemas.HOLD_COLUMNS, F.col(schemas.DAY).alias(HELD_FROM), HELD_UNTIL)
 
     def snapshot(self, day: date) -> DataFrame:
         """The hold snapshot written for ``day`` (a batch day), with ``Batch_Date``."""
@@ -263,32 +277,28 @@ def replay(landing: DataFrame, opening: DataFrame, materialize: bool = False) ->
         F.map_from_entries(
             F.transform("states", lambda s: F.struct(s[schemas.DAY], s))
         ).alias("by_day"),
+        F.try_element_at("states", F.lit(1))[schemas.DAY].alias("First_Day"),
     )
-    never = F.lit(None).cast("date").alias(HELD_UNTIL)
-    incomplete = landing.where(~quality.is_complete())
-    keyed = incomplete.where(F.col("Sale_ID").isNotNull()).join(by_day, "Sale_ID", "inner")
-    st = F.try_element_at(F.col("by_day"), F.col(schemas.DAY))
-    qty = F.coalesce(F.col("Quantity_Sold"), st["Q_Before"])
-    vendor = F.coalesce(F.col("Vendor_ID"), st["V_Before"])
+    incomplete = landing.where(~quality.is_complete()).select(
+        "*", F.lit(None).cast("string").alias("Hold_Reason"), F.lit(False).alias(IS_OLD))
+    todo = incomplete.unionByName(
+        opening.withColumnRenamed("Snapshot_Date", schemas.DAY).withColumn(IS_OLD, F.lit(True)))
+    keyed = todo.where(F.col("Sale_ID").isNotNull()).join(by_day, "Sale_ID", "inner")
+    st = F.when(~F.col(IS_OLD), F.try_element_at(F.col("by_day"), F.col(schemas.DAY)))
     repaired = keyed.select(
-        "Sale_ID", "Product_ID", qty.alias("Quantity_Sold"), vendor.alias("Vendor_ID"),
-        "Sale_Date", "Sale_Amount", "Sale_Currency", schemas.DAY,
-        st["Next_Day"].alias(HELD_UNTIL),
-    )
-    unkeyed = incomplete.where(F.col("Sale_ID").isNull()).select("*", never)
+        *todo.columns, F.when(F.col(IS_OLD), F.col("First_Day")).otherwise(st["Next_Day"]).alias(HELD_UNTIL),
+        st["Q_Before"].alias("Q_Before"), st["V_Before"].alias("V_Before"),
+    ).withColumns({
+        "Quantity_Sold": F.coalesce("Quantity_Sold", "Q_Before"),
+        "Vendor_ID": F.coalesce("Vendor_ID", "V_Before"),
+    }).drop("Q_Before", "V_Before")
+    unkeyed = todo.where(F.col("Sale_ID").isNull()).withColumn(HELD_UNTIL, F.lit(None).cast("date"))
     judged = (
         repaired.unionByName(unkeyed)
-        .withColumn(IS_VALID, quality.is_complete())
-        .withColumn("Hold_Reason", quality.hold_reason())
+        .withColumn(IS_VALID, ~F.col(IS_OLD) & quality.is_complete())
+        .withColumn("Hold_Reason", F.when(F.col(IS_OLD), F.col("Hold_Reason")).otherwise(quality.hold_reason()))
     )
     if materialize:  # by day, so that a task that writes these rows to a zone opens few of its days
         judged = judged.hint("rebalance", schemas.DAY).checkpoint(eager=True)
-    rows = landing.where(quality.is_complete()).select(
-        "*", never, F.lit(True).alias(IS_VALID), F.lit(None).cast("string").alias("Hold_Reason")
-    ).unionByName(judged)
-    first_day = keys.select(
-        "Sale_ID", F.try_element_at("states", F.lit(1))[schemas.DAY].alias(HELD_UNTIL)
-    )
-    open_rows = opening.join(first_day, "Sale_ID", "left")
-    return HoldReplay(rows=rows, opening=open_rows, keys=keys, landing=landing,
+    return HoldReplay(judged=judged, keys=keys, landing=landing,
                       inputs=None if materialize else (landing, opening))

@@ -101,7 +101,10 @@ class Zones:
         days = sorted(map(as_date, days))
         if not days:
             return
-        first = F.array_min(F.filter(F.array(*map(F.lit, days)), lambda d: d >= F.col(schemas.DAY)))
+        since = F.col(schemas.DAY)
+        # The search through all days is slow, and most rows start on one of them.
+        first = F.when(since <= F.lit(days[0]), F.lit(days[0])).when(since.isin(days), since).otherwise(
+            F.array_min(F.filter(F.array(*map(F.lit, days)), lambda d: d >= since)))
         rows = df.withColumn(schemas.DAY, first).where(_held_on(F.col(schemas.DAY)))
         version = f"{SPANS}{uuid.uuid4().hex}"
         rows.write.option("compression", CODEC).parquet(f"{self.path(zone)}/{VERSION}={version}")
